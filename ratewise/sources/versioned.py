@@ -49,3 +49,11 @@ def write_version(df: DataFrame, path: str, version: int | None = None) -> DataF
     target = f"{path.rstrip('/')}/v={version:06d}"
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def read_before(spark: SparkSession, path: str, version: int) -> DataFrame | None:
+    """The highest committed version below ``version``, or None."""
+    earlier = [v for v in committed_versions(spark, path) if v < version]
+    if not earlier:
+        return None
+    return spark.read.parquet(f"{path.rstrip('/')}/v={earlier[-1]:06d}")
