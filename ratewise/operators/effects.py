@@ -168,3 +168,86 @@ def effect_rows(model: EffectModel, names: Sequence[str], i: int = 0, key_type:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+@dataclass
+class FoldEffects:
+    """Effects fitted for every cross-validation fold at once.
+
+    Fold ``f``'s model is fitted on the rows outside fold ``f``; ``mus[f]`` is
+    its mean.  Table ``j`` has ``cvf`` (the fold whose model it belongs to),
+    the key column, ``n`` and ``b0 .. b{L-1}`` like an ordinary effect table.
+    """
+
+    mus: list[float | None]
+    keys: list[str]
+    lambdas: list[float]
+    k: int
+    tables: list[DataFrame] = field(default_factory=list)
+
+
+def _fold_attach(df: DataFrame, model: FoldEffects, upto: int, fold_col: str, how: str) -> DataFrame:
+    """Join the first ``upto`` tables on (fold, key), null-safe on the key."""
+    out = df
+    for j in range(upto):
+        key = model.keys[j]
+        t = model.tables[j].select(
+            F.col("cvf").alias(f"_f{j}"), F.col(key).alias(f"_k{j}"),
+            *[F.col(f"b{i}").alias(f"_e{j}_{i}") for i in range(len(model.lambdas))],
+        )
+        cond = (F.col(fold_col) == F.col(f"_f{j}")) & F.col(key).eqNullSafe(F.col(f"_k{j}"))
+        out = out.join(t, cond, how).drop(f"_f{j}", f"_k{j}")
+    return out
+
+
+def _fold_mean(mus: Sequence[float | None], fold_col: str) -> Column:
+    values = [F.lit(x if x is not None else float("nan")) for x in mus]
+    return F.element_at(F.array(*values), F.col(fold_col) + 1)
+
+
+def fit_effects_folds(rows: DataFrame, label: str, keys: Sequence[str], lambdas: Sequence[float], k: int,
+                      fold: str = "fold", materialize: Materialize = _checkpoint) -> FoldEffects:
+    """Fit the sequential effects of every fold's training rows in one pass per key.
+
+    Each row is repeated once for every fold it trains (``cvf``, the ``k - 1``
+    folds other than its own) inside the scan's stage, so one aggregation per
+    key, grouped by (``cvf``, key) and partially aggregated before the
+    shuffle, fits all folds.  The aggregate stays narrow (a count and one sum
+    per grid value) and inside whole-stage code generation.
+    """
+    keys, lambdas = list(keys), [float(x) for x in lambdas]
+    parts = {r[fold]: (r["s"], r["n"]) for r in rows.groupBy(fold).agg(
+        F.sum(F.col(label).cast("double")).alias("s"), F.count(F.lit(1)).alias("n")).collect()}
+    total_s = sum(s for s, _ in parts.values())
+    total_n = sum(n for _, n in parts.values())
+    mus: list[float | None] = []
+    for f in range(k):
+        s_f, n_f = parts.get(f, (0.0, 0))
+        mus.append((total_s - s_f) / (total_n - n_f) if total_n > n_f else None)
+    model = FoldEffects(mus=mus, keys=keys, lambdas=lambdas, k=k)
+    y = F.col(label).cast("double")
+    train = rows.select(*keys, label, F.col(fold).alias("_own")).withColumn(
+        "cvf", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))
+    ).where(F.col("cvf") != F.col("_own"))
+    mu = _fold_mean(mus, "cvf")
+    for j, key in enumerate(keys):
+        base = _fold_attach(train, model, j, "cvf", "inner")
+        sums = [F.sum(y - mu - _sum_effects(j, i)).alias(f"_s{i}") for i in range(len(lambdas))]
+        grouped = base.groupBy("cvf", key).agg(F.count(F.lit(1)).alias("n"), *sums)
+        effects = [(F.col(f"_s{i}") / (F.col("n") + F.lit(lam))).alias(f"b{i}") for i, lam in enumerate(lambdas)]
+        model.tables.append(materialize(grouped.select("cvf", key, "n", *effects), f"fold_effect_{key}"))
+    return model
+
+
+def score_folds(rows: DataFrame, label: str, model: FoldEffects, fold: str = "fold") -> DataFrame:
+    """Out-of-fold predictions: each row scored by its own fold's model, for every grid value.
+
+    Inner joins keep only rows whose every key value occurs in their fold's
+    training rows.  The result has ``fold``, the label and ``pred``, an array
+    with one prediction per grid value.
+    """
+    m = len(model.keys)
+    attached = _fold_attach(rows.select(*model.keys, label, fold), model, m, fold, "inner")
+    mu = _fold_mean(model.mus, fold)
+    preds = [mu + _sum_effects(m, i) for i in range(len(model.lambdas))]
+    return attached.select(fold, F.col(label).cast("double").alias(label), F.array(*preds).alias("pred"))

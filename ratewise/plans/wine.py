@@ -300,46 +300,31 @@ def wine_model_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
 def effects_cv_metrics(spark: SparkSession, table_dir: str, k: int = 10) -> DataFrame:
     """Ten-fold cross-validated RMSE, R-squared and MAE of the shrunken effects per lambda.
 
-    The fold of a sample is ``x mod 10``.  Each fold's fit covers the whole
-    lambda grid at once; scores are out-of-fold predictions of rows whose three
-    values were seen in the fold's training rows.
+    The fold of a sample is ``x mod 10``.  Every fold's model and every lambda
+    are fitted together: one aggregation per effect key, whatever the number
+    of folds.  Scores are out-of-fold predictions of rows whose three values
+    were seen in their fold's training rows.
     """
     session.prepare(spark)
     writer = session.TableWriter(spark, "effects_cv_metrics")
     valid = writer(valid_samples(wine_table(spark, table_dir)).withColumn("fold", (F.col("x") % k).cast("int")), "valid")
-    per_fold = []
-    for f in range(k):
-        train = valid.where(F.col("fold") != f)
-        test = split.keep_seen(valid.where(F.col("fold") == f), train, EFFECT_KEYS)
-        m = fx.fit_effects(train, "quality", EFFECT_KEYS, WINE_GRID, materialize=writer)
-        per_fold.append(fold_metrics(test, "quality", m).withColumn("fold", F.lit(f)))
-    allf = per_fold[0]
-    for p in per_fold[1:]:
-        allf = allf.unionByName(p)
-    allf = writer(allf, "fold_metrics")
-    return allf.groupBy("lam").agg(
+    model = fx.fit_effects_folds(valid, "quality", EFFECT_KEYS, WINE_GRID, k, materialize=writer)
+    per_fold = writer(fold_metrics(fx.score_folds(valid, "quality", model), "quality", model.lambdas), "fold_metrics")
+    return per_fold.groupBy("lam").agg(
         F.avg("rmse").alias("rmse"), F.avg("rsquared").alias("rsquared"), F.avg("mae").alias("mae"),
         F.stddev_samp("rmse").alias("rmse_sd"), F.stddev_samp("rsquared").alias("rsquared_sd"),
         F.stddev_samp("mae").alias("mae_sd"),
     )
 
 
-def fold_metrics(test: DataFrame, label: str, model: fx.EffectModel) -> DataFrame:
-    """RMSE, squared correlation and MAE of the model's predictions for every grid value."""
-    scored = fx._attach(test.select(*model.keys, label), model, len(model.keys), how="inner")
-    y = F.col(label).cast("double")
-    aggs = []
-    for i in range(len(model.lambdas)):
-        pred = F.lit(model.mu) + fx._sum_effects(len(model.keys), i)
-        aggs += [
-            F.sqrt(F.avg((y - pred) * (y - pred))).alias(f"r{i}"),
-            F.pow(F.corr(pred, y), 2).alias(f"q{i}"),
-            F.avg(F.abs(y - pred)).alias(f"a{i}"),
-        ]
-    one = scored.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(lam).alias("lam"), F.col(f"r{i}").alias("rmse"), F.col(f"q{i}").alias("rsquared"),
-                 F.col(f"a{i}").alias("mae"))
-        for i, lam in enumerate(model.lambdas)
-    ])
-    return one.select(F.inline(rows))
+def fold_metrics(scored: DataFrame, label: str, lambdas: list[float]) -> DataFrame:
+    """RMSE, squared correlation and MAE per (fold, lam) from out-of-fold prediction arrays."""
+    y = F.col(label)
+    long = scored.select("fold", y, F.posexplode("pred").alias("i", "p"))
+    err = y - F.col("p")
+    return long.groupBy("fold", "i").agg(
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.pow(F.corr("p", y), 2).alias("rsquared"),
+        F.avg(F.abs(err)).alias("mae"),
+    ).select("fold", F.element_at(F.array(*[F.lit(x) for x in lambdas]), F.col("i") + 1).alias("lam"),
+             "rmse", "rsquared", "mae")
