@@ -79,8 +79,14 @@ def _sum_effects(upto: int, i: int) -> Column:
 
 
 def fit_effects(train: DataFrame, label: str, keys: Sequence[str], lambdas: Sequence[float],
-                mu: float | None = None, materialize: Materialize = _checkpoint) -> EffectModel:
-    """Fit sequential (optionally shrunken) effects for every ``lam`` in ``lambdas``."""
+                mu: float | None = None, materialize: Materialize = _checkpoint,
+                fitted: Sequence[DataFrame] = ()) -> EffectModel:
+    """Fit sequential (optionally shrunken) effects for every ``lam`` in ``lambdas``.
+
+    ``fitted`` may hold tables already fitted, on the same rows, mean and
+    grid, for the first keys; they are reused and only the later keys are
+    aggregated.
+    """
     keys = list(keys)
     lambdas = [float(x) for x in lambdas]
     if mu is None:
@@ -88,6 +94,9 @@ def fit_effects(train: DataFrame, label: str, keys: Sequence[str], lambdas: Sequ
     model = EffectModel(mu=mu, keys=keys, lambdas=lambdas)
     y = F.col(label).cast("double")
     for j, k in enumerate(keys):
+        if j < len(fitted):
+            model.tables.append(fitted[j])
+            continue
         base = _attach(train.select(*keys[: j + 1], label), model, j)
         if j == 0:
             sums = [F.sum(y - F.lit(mu)).alias("_s")]

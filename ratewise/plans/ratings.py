@@ -445,10 +445,6 @@ def model_comparison(train: DataFrame, hold: DataFrame, writer: session.TableWri
     """
     mu = fx.training_mean(train, "rating")
     grid_fit = fx.fit_effects(train, "rating", ["movie_id", "user_id"], RATING_GRID, mu=mu, materialize=writer)
-    year_fit = fx.fit_effects(train, "rating", ["movie_id", "user_id", "release_year"], [0.0], mu=mu,
-                              materialize=writer)
-    user_fit = fx.fit_effects(train, "rating", ["user_id"], [0.0], mu=mu, materialize=writer)
-    release_fit = fx.fit_effects(train, "rating", ["release_year"], [0.0], mu=mu, materialize=writer)
 
     def first_keys(model: fx.EffectModel, n: int, i: int | None = None) -> fx.EffectModel:
         lams = model.lambdas if i is None else [model.lambdas[i]]
@@ -457,9 +453,15 @@ def model_comparison(train: DataFrame, hold: DataFrame, writer: session.TableWri
             tables = [t.select(t.columns[0], "n", F.col(f"b{i}").alias("b0")) for t in tables]
         return fx.EffectModel(mu=model.mu, keys=model.keys[:n], lambdas=lams, tables=tables)
 
+    zero = grid_fit.lambdas.index(0.0)
+    # The movie and user effects at lambda 0 are the first two tables of the three-key model.
+    year_fit = fx.fit_effects(train, "rating", ["movie_id", "user_id", "release_year"], [0.0], mu=mu,
+                              materialize=writer, fitted=first_keys(grid_fit, 2, zero).tables)
+    user_fit = fx.fit_effects(train, "rating", ["user_id"], [0.0], mu=mu, materialize=writer)
+    release_fit = fx.fit_effects(train, "rating", ["release_year"], [0.0], mu=mu, materialize=writer)
+
     sweep = writer(fx.sweep_rmse(hold, "rating", grid_fit), "sweep")
     best = fx.best_lambda(sweep).first()
-    zero = grid_fit.lambdas.index(0.0)
 
     def one(step: int, name: str, model: fx.EffectModel | None) -> DataFrame:
         if model is None:
