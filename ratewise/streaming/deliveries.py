@@ -17,7 +17,9 @@ Every output of batch ``n`` is written under ``batch_id=n`` (or as version
 are done, so a batch replayed after a stop or a lost executor rewrites the
 same files: each line lands exactly once.  Resends are found against the
 keys accepted by earlier batches (``seen``) and, within a batch, by the
-smallest ``line_id``.
+smallest ``line_id``.  Files are expected to arrive in ``received_at`` order,
+so the first arrival of a rating is also its smallest ``line_id``; a resend
+that arrived before its original would keep the earlier arrival instead.
 """
 
 from __future__ import annotations
