@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 BYTE_LEVEL = "byte_bpe_50k.json"
@@ -30,46 +33,51 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens.
 
-    ``cache_words`` bounds both the lasting cache, filled with the first words
-    met, and the passing one, emptied when full.
+    The cache of words may grow to ``cache_words`` beyond those of the texts at
+    hand; then only these stay.
     """
 
-    def __init__(self, path: str, cache_words: int = 200_000):
+    def __init__(self, path: str, cache_words: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.cache_words = cache_words
-        self.lasting: dict[str, bytes] = {}
-        self.passing: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         apart = self._ids(["a", "b"])
         self.lead = "" if self._ids(["a b"])[0] == b"".join(apart) else " "
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _learn(self, words: Iterable[str]) -> dict[str, bytes]:
-        """Ids of ``words``, encoding those that neither cache has."""
-        if len(self.passing) > self.cache_words:
-            self.passing = {}
-        new = [w for w in words if w not in self.lasting and w not in self.passing]
-        coded = dict(zip(new, self._ids([self.lead + w for w in new])))
-        (self.lasting if len(self.lasting) < self.cache_words else self.passing).update(coded)
-        return coded
+        return [array("I", e.ids).tobytes() for e in found]
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words that follow a space."""
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > self.cache_words:
+            self.known = {w: self.known[w] for w in words if w in self.known}
+        for k in range(0, len(new), 20_000):
+            some = new[k : k + 20_000]
+            self.known.update(zip(some, self._ids([self.lead + w for w in some])))
+        return list(map(self.known.__getitem__, words))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
         texts = [t or "" for t in texts]
-        cut = [None if self.lead and _SPACE_RUN.search(t) else t.split(" ") for t in texts]
-        firsts = self._ids([c[0] if c else t for c, t in zip(cut, texts)])
-        words: set[str] = set()
-        for c in cut:
-            if c:
-                words.update(c[1:])
-        coded = self._learn(words)
-        known = {w: coded.get(w) or self.lasting.get(w) or self.passing.get(w, b"") for w in words}
-        get = known.__getitem__
-        return [f + b"".join(map(get, c[1:])) if c else f for f, c in zip(firsts, cut)]
+        whole = [bool(self.lead and _SPACE_RUN.search(t)) for t in texts]
+        firsts = self._ids([t if w else t.partition(" ")[0] for t, w in zip(texts, whole)])
+        cut = pc.split_pattern(pa.array(["" if w else t for t, w in zip(texts, whole)], pa.large_string()), " ")
+        coded = cut.flatten().dictionary_encode()
+        ids = self._words(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        pool, starts = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
+        # Every word's ids are copied from the pool of distinct words to their place in the texts.
+        word, ends = coded.indices.to_numpy(), np.asarray(cut.offsets, np.int64)
+        count = sizes[word]
+        count[ends[:-1]] = 0  # a text's first word follows no space
+        upto = np.concatenate([[0], np.cumsum(count)])
+        tokens = pool[np.repeat(starts[word] - upto[:-1], count) + np.arange(upto[-1])]
+        place = upto[ends].tolist()
+        return [f + tokens[a:b].tobytes() for f, a, b in zip(firsts, place, place[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -78,7 +86,7 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def slices(texts: list[str | None], chars: int = 4_000_000) -> Iterator[slice]:
+def slices(texts: list[str | None], chars: int = 16_000_000) -> Iterator[slice]:
     """Cut a batch into runs of texts of about ``chars`` characters each."""
     start = size = 0
     for i, t in enumerate(texts):
