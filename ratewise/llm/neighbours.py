@@ -29,7 +29,7 @@ from ratewise.llm.storage import store
 TABLES = 2
 WIDTH = 1.5
 BUCKET_ROWS = 1000
-PART_ROWS = 4096
+SHARD_ROWS = 16384
 SAMPLE_ROWS = 4096
 
 
@@ -84,7 +84,7 @@ def probes(position: np.ndarray, spread: float, wanted: float) -> Iterator[tuple
         slots = range(math.floor(x) - reach, math.floor(x) + reach + 1)
         under = [0.5 * (1 + math.erf((s - x) / spread / math.sqrt(2))) for s in [*slots, slots[-1] + 1]]
         options.append(sorted(((b - a, s) for a, b, s in zip(under, under[1:], slots)), reverse=True))
-    chance = lambda at: math.prod(o[i][0] for o, i in zip(options, at))
+    chance = lambda at: math.prod(o[i][0] for o, i in zip(options, at))
     start = (0,) * len(options)
     heap, seen, total = [(-chance(start), start)], {start}, 0.0
     while heap and total < wanted:
@@ -99,7 +99,7 @@ def probes(position: np.ndarray, spread: float, wanted: float) -> Iterator[tuple
 
 
 def _buckets(vectors: DataFrame, index: Index, wanted: float | None) -> DataFrame:
-    """``id, vector, table, bucket``: the bucket that holds each vector or, if ``wanted``, those it visits."""
+    """``id, table, bucket``: the bucket that holds each vector or, if ``wanted``, those it visits."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -116,10 +116,10 @@ def _buckets(vectors: DataFrame, index: Index, wanted: float | None) -> DataFram
             for k in range(0, len(rows), 20_000):
                 some = pa.array(rows[k : k + 20_000])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(some), batch.column(1).take(some), pa.array(tables[k : k + 20_000], pa.int32()),
-                    pa.array(names[k : k + 20_000])], names=["id", "vector", "table", "bucket"])
+                    batch.column(0).take(some), pa.array(tables[k : k + 20_000], pa.int32()), pa.array(names[k : k + 20_000]),
+                ], names=["row", "table", "bucket"])
 
-    return vectors.select("vec_id", "vector").mapInArrow(run, "id long, vector array<double>, table int, bucket string")
+    return vectors.select("row", "vector").mapInArrow(run, "row long, table int, bucket string")
 
 
 def inner_products(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -130,20 +130,26 @@ def inner_products(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return total
 
 
-def _nearest_in_part(neighbours: int):
+def _nearest_in_shard(neighbours: int):
     def run(queries: pa.Table, held: pa.Table) -> pa.Table:
         out = []
         if queries.num_rows and held.num_rows:
             vectors, ids = np.array(held.column("vector").to_pylist()), held.column("id").to_numpy()
-            for start in range(0, queries.num_rows, 512):
-                some = queries.slice(start, 512)
+            names = np.array(held.column("bucket").to_pylist())
+            members = {str(b): np.flatnonzero(names == b) for b in np.unique(names)}
+            for start in range(0, queries.num_rows, 256):
+                some = queries.slice(start, 256)
                 asked, own = np.array(some.column("vector").to_pylist()), some.column("id").to_numpy()
-                products = asked @ vectors.T
+                visits = [set(v) for v in some.column("buckets").to_pylist()]
+                products = np.full((len(own), len(ids)), -np.inf)
+                for bucket, at in members.items():
+                    visiting = [i for i, v in enumerate(visits) if bucket in v]
+                    products[np.ix_(visiting, at)] = asked[visiting] @ vectors[at].T
                 products[own[:, None] == ids[None, :]] = -np.inf
                 nth = max(0, len(ids) - neighbours)
-                least = np.partition(products, nth, axis=1)[:, nth]
+                least = np.maximum(np.partition(products, nth, axis=1)[:, nth], -np.finfo(float).max)
                 # Rounding may differ by place in a matrix product, so near ties are scored again and then cut.
-                q, v = np.nonzero((products >= least[:, None] - 1e-9 * np.maximum(1, np.abs(least))[:, None]) & (products > -np.inf))
+                q, v = np.nonzero(products >= (least - 1e-9 * np.maximum(1, np.abs(least)))[:, None])
                 score = inner_products(asked[q], vectors[v])
                 order = np.lexsort([ids[v], -score, q])
                 place = np.arange(len(q)) - np.searchsorted(q[order], q[order])
@@ -157,14 +163,23 @@ def _nearest_in_part(neighbours: int):
 NONE = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
 
 
-def _search(probing: DataFrame, held: DataFrame, counts: DataFrame, neighbours: int) -> DataFrame:
-    """Best candidates of each query in each part of the buckets it visits, then over all of them."""
+def _search(rows: DataFrame, probing: DataFrame, held: DataFrame, counts: DataFrame, shards: int, neighbours: int) -> DataFrame:
+    """Best candidates of each query, first in each shard of buckets and then over all.
+
+    Buckets are dealt to shards whole, and in parts where one is as large as a shard.
+    """
     keys = ["table", "bucket"]
-    parts = counts.select(*keys, F.ceil(F.col("rows") / PART_ROWS).cast("int").alias("parts"))
-    dealt = held.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).drop("parts")
-    asked = probing.join(parts, keys).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
-    found = asked.groupBy(*keys, "part").cogroup(dealt.groupBy(*keys, "part")).applyInArrow(
-        _nearest_in_part(neighbours), "query_id long, vec_id long, score double")
+    parts = counts.select(*keys, F.ceil(F.col("rows") / SHARD_ROWS).cast("int").alias("parts"))
+    shard = F.pmod(F.xxhash64(*keys, "part"), F.lit(shards)).alias("shard")
+    # Both sides need the vectors, under columns of their own.
+    vectors = lambda: rows.select(F.col("row").alias("of"), F.col("vec_id").alias("id"), F.col("vector").alias("vector"))
+    dealt = held.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")).select(
+        "row", *keys, shard).join(vectors(), F.col("row") == F.col("of"))
+    asked = probing.join(parts, keys).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "row", *keys, shard).groupBy("row", "table", "shard").agg(F.collect_set("bucket").alias("buckets")).join(
+        vectors(), F.col("row") == F.col("of"))
+    found = asked.groupBy("table", "shard").cogroup(dealt.groupBy("table", "shard")).applyInArrow(
+        _nearest_in_shard(neighbours), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
 
@@ -183,7 +198,8 @@ def nearest(vectors: DataFrame, queries: Column, writer: session.TableWriter, ne
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & usable(F.col("vector")))
-    rows = store(rows.withColumn("query", F.coalesce(queries, F.lit(False))), writer, "vectors")
+    rows = store(rows.select("*", F.coalesce(queries, F.lit(False)).alias("query"), F.monotonically_increasing_id().alias("row")),
+                 writer, "vectors")
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -191,14 +207,17 @@ def nearest(vectors: DataFrame, queries: Column, writer: session.TableWriter, ne
     index = fit_index(rows, neighbours)
     held = store(_buckets(rows, index, None), writer, "buckets")
     counts = store(held.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("rows")), writer, "counts")
-    asked = rows.where("query")
-    found = store(_search(_buckets(asked, index, 1 - (1 - recall) ** (1 / TABLES)), held, counts, neighbours), writer, "found")
+    asked, shards = rows.where("query"), math.ceil(sizes["count"] / SHARD_ROWS)
+    visited = _buckets(asked, index, 1 - (1 - recall) ** (1 / TABLES))
+    found = store(_search(rows, visited, held, counts, shards, neighbours), writer, "found")
     enough = min(neighbours, sizes["count"] - 1)
     short = asked.join(found.where(F.col("rank") >= enough), F.col("query_id") == asked["vec_id"], "left_anti")
     if enough > 0 and not short.isEmpty():
         one = counts.where("table = 0")
-        every = short.select(F.col("vec_id").alias("id"), "vector").crossJoin(F.broadcast(one.select("table", "bucket")))
-        more = _search(every, held.where("table = 0"), one, neighbours)
+        names = one.agg(F.collect_list("bucket").alias("buckets"))
+        every = short.select("row", F.lit(0).alias("table")).join(F.broadcast(names)).select(
+            "row", "table", F.explode("buckets").alias("bucket"))
+        more = _search(rows, every, held.where("table = 0"), one, shards, neighbours)
         found = found.join(short, F.col("query_id") == short["vec_id"], "left_anti").unionByName(more)
     return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
