@@ -123,7 +123,7 @@ def read_conversations(formatted: DataFrame, tokenizer: str | None = None) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(path).tokenizer
         first, at, seen = coder.get_vocab_size(), None, None
-        decode = lambda ids: unescape(coder.decode(ids.tolist(), skip_special_tokens=False))
+        decode = lambda ids: unescape(coder.decode(ids.tolist(), skip_special_tokens=False))
 
         def row() -> pa.RecordBatch:
             n, turns, chars, loss, total = seen

@@ -86,8 +86,8 @@ def name_blocks(blocks: DataFrame, writer: session.TableWriter, level: int) -> D
 def _paired(named: DataFrame) -> DataFrame:
     """Adjacent names of a row side by side as the next level's ``block``."""
     half = F.floor(F.col("at") / 2).cast("long")
-    side = lambda odd: F.max(F.when(F.col("at") % 2 == odd, F.col("name")))
-    raw = lambda c: F.unhex(F.lpad(F.hex(F.coalesce(c, F.lit(-1))), 16, "0"))
+    side = lambda odd: F.max(F.when(F.col("at") % 2 == odd, F.col("name")))
+    raw = lambda c: F.unhex(F.lpad(F.hex(F.coalesce(c, F.lit(-1))), 16, "0"))
     return named.groupBy("row", half.alias("half"), F.ceil(F.col("blocks") / 2).cast("long").alias("n")).agg(
         side(0).alias("left"), side(1).alias("right")
     ).select("row", F.col("half").alias("at"), F.col("n").alias("blocks"),

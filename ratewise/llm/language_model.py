@@ -193,7 +193,7 @@ def text_scores(tokens: int, types: int, weights: np.ndarray):
         e, n = look_up(block, sums, tokens, False), docs.num_rows
         after, share = _shares(e, types)
         weight = np.where(e.context > 0, weights[context_bucket(e.context)], 0)
-        add = lambda values: np.bincount(block.text, values, n)
+        add = lambda values: np.bincount(block.text, values, n)
         return pa.table({
             "doc_id": docs.column("doc_id"), "held_out": docs.column("held_out"),
             "n_tokens": add(None).astype(np.int64), "n_known": add(e.word > 0).astype(np.int64),

@@ -85,7 +85,7 @@ def choose_features(counts: DataFrame, labelled: int, toxic: int, most: int) ->
     """The features that tell most about the label, by the likelihood-ratio test, at most ``most``."""
     n, t = F.col("texts").cast("double"), F.col("toxic").cast("double")
     total, bad = float(labelled), float(toxic)
-    part = lambda k, expected: F.when(k > 0, k * F.log(k / expected)).otherwise(F.lit(0.0))
+    part = lambda k, expected: F.when(k > 0, k * F.log(k / expected)).otherwise(F.lit(0.0))
     told = 2 * (part(t, n * bad / total) + part(n - t, n * (1 - bad / total))
                 + part(bad - t, (total - n) * bad / total) + part(total - n - bad + t, (total - n) * (1 - bad / total)))
     rows = counts.withColumn("told", told).where("told > 15").orderBy(F.desc("told"), "feature").limit(most).collect()
