@@ -39,7 +39,7 @@ class WordEncoder:
     hand; then only these stay.
     """
 
-    def __init__(self, path: str, cache_words: int = 800_000):
+    def __init__(self, path: str, cache_words: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True

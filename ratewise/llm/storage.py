@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise import session
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in small batches: they hold whole texts, which may be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def store(df: DataFrame, writer: session.TableWriter, name: str) -> DataFrame:
     """Write ``df`` with strong compression under the run's folder and read it back."""
     path = writer.path(name)

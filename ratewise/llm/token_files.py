@@ -16,6 +16,7 @@ number is that separator.
 from __future__ import annotations
 
 import struct
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ratewise import session
 from ratewise.llm.encoding import WORD_LEVEL, encoder, slices, tokenizer_file
+from ratewise.llm.storage import small_batches
 
 INDEX_MAGIC, TABLE_MAGIC, CLOSING_MAGIC = 0x184D2A5D, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
@@ -44,7 +46,7 @@ class FileBuilder:
     """Collects documents and gives a file's bytes, all but the closing magic number."""
 
     def __init__(self):
-        self.packer = zstandard.ZstdCompressor(level=3)
+        self.packer = zstandard.ZstdCompressor(level=1)
         self.clear()
 
     def clear(self) -> None:
@@ -96,20 +98,21 @@ class TokenFile:
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None, end_id: int = 2,
-                      file_bytes: int = 32 << 20) -> None:
+                      file_bytes: int = 8 << 20) -> None:
     """Write the ids of ``docs`` (``doc_id, text``), each ended by ``end_id``, as files in ``folder``.
 
     Documents follow each other by ascending id, nulls first, equal ids by a
     hash of their text.  A null text is an empty one.  A file closes when it
     reaches ``file_bytes``.  An empty table gives a folder without documents.
     """
+    small_batches(docs.sparkSession)
     path, end = tokenizer or tokenizer_file(WORD_LEVEL), np.array([end_id], "<u4").tobytes()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, nth, file = TaskContext.get().partitionId(), 0, FileBuilder()
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for s in slices(texts):
+            for s in slices(texts, 8_000_000):
                 for doc_id, raw in zip(ids[s], encoder(path).encode(texts[s])):
                     file.add(doc_id, raw + end)
                     if file.size >= file_bytes:
@@ -131,9 +134,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
 
 def read_token_files(spark: SparkSession, folder: str, doc_ids: Iterable[int] | None = None) -> DataFrame:
-    """Documents of ``folder``, or only those of ``doc_ids``: ``doc_id, start, tokens``.
+    """Documents of ``folder``, or only those of ``doc_ids``.
 
-    ``start`` counts the ids of all documents before it, in the order written.
+    Returns ``doc_id, start, n_tokens, ids_crc32`` and ``tokens``, the ids'
+    bytes, of which the checksum is.  ``start`` counts the ids of all documents before it, in the order written.
     Frames of other documents stay packed.
     """
     wanted = None if doc_ids is None else frozenset(doc_ids)
@@ -155,19 +159,22 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: Iterable[int] |
                 ids = f.doc_ids()
                 for k in range(0, len(at), 2000):
                     some = at[k : k + 2000]
+                    tokens = [f.tokens(i) for i in some]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([f.part] * len(some)), pa.array([f.nth] * len(some)),
                         pa.array([ids[i] for i in some], pa.int64()), pa.array(starts[some]),
-                        pa.array([f.tokens(i) for i in some], pa.binary()),
-                    ], names=["part", "nth", "doc_id", "in_file", "tokens"])
+                        pa.array([len(t) // 4 for t in tokens]), pa.array([zlib.crc32(t) for t in tokens]),
+                        pa.array(tokens, pa.binary()),
+                    ], names=["part", "nth", "doc_id", "in_file", "n_tokens", "ids_crc32", "tokens"])
 
     # One row a file: a running total over them fits one task.
     order = Window.orderBy("part", "nth").rowsBetween(Window.unboundedPreceding, -1)
     files = contents.mapInArrow(totals, "part long, nth long, n long").select(
         "part", "nth", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
-    found = contents.mapInArrow(documents, "part long, nth long, doc_id long, in_file long, tokens binary")
+    found = contents.mapInArrow(documents,
+        "part long, nth long, doc_id long, in_file long, n_tokens long, ids_crc32 long, tokens binary")
     return found.join(files, ["part", "nth"]).select(
-        "doc_id", (F.col("before") + F.col("in_file")).alias("start"), "tokens")
+        "doc_id", (F.col("before") + F.col("in_file")).alias("start"), "n_tokens", "ids_crc32", "tokens")
 
 
 def document_token_files(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -176,6 +183,4 @@ def document_token_files(spark: SparkSession, table_dir: str) -> DataFrame:
     writer = session.TableWriter(spark, "token_files")
     folder = writer.path("files")
     write_token_files(session.read_table(spark, table_dir, "documents"), folder)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
-        F.crc32("tokens").alias("ids_crc32"))
+    return read_token_files(spark, folder).drop("tokens")

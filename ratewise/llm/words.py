@@ -67,7 +67,7 @@ class HashedTexts:
         return self.spans(self.starts, self.ends)
 
 
-def hashed(texts: pa.Array, letters: np.ndarray, size: int = 4 << 20) -> Iterator[tuple[slice, HashedTexts]]:
+def hashed(texts: pa.Array, letters: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[slice, HashedTexts]]:
     """Hash a column of strings in slices of about ``size`` bytes; a null text is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset + 1 : texts.offset + len(texts) + 1]
