@@ -1,5 +1,5 @@
 """ratewise: exploratory statistics, additive-effect rating models and random
-forests as Spark DataFrame and MLlib jobs.
+forests as Spark DataFrame jobs.
 
 Subpackages:
 

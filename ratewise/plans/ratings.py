@@ -276,30 +276,31 @@ def approx_rating_quantiles(spark: SparkSession, table_dir: str, accuracy: int =
                       F.col("q")[2].alias("q3"))
 
 
-def approx_distinct_raters(spark: SparkSession, table_dir: str, rsd: float = 0.01,
-                           exact_below: int = 1000) -> DataFrame:
-    """Distinct users and movies per rating year from HyperLogLog++ sketches.
+def approx_distinct_raters(spark: SparkSession, table_dir: str, buckets: int = 4096) -> DataFrame:
+    """Distinct users and movies per rating year from bitmaps of hashed ids.
 
-    Years whose estimate is small are recounted exactly from their own rows,
-    so small counts are exact while large years stay one sketch per group.
+    Each id sets one bit in one of ``buckets`` bitmaps of 32,768 bits.  The number
+    of bits set counts small years as they are (two ids fall together with
+    probability 1 in 134 million), and stays within the bound up to tens of
+    millions of ids.  A year's state is bounded, whatever its number of rows.
     """
     session.prepare(spark)
     valid = with_rating_year(valid_ratings(ratings_table(spark, table_dir))).where(F.col("epoch_s").isNotNull())
-    est = valid.groupBy("rating_year").agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.approx_count_distinct("user_id", rsd).alias("u_est"),
-        F.approx_count_distinct("movie_id", rsd).alias("m_est"),
-    )
-    small = est.where((F.col("u_est") < exact_below) | (F.col("m_est") < exact_below)).select("rating_year")
-    exact = valid.join(small, "rating_year", "left_semi").groupBy("rating_year").agg(
-        F.count_distinct("user_id").alias("u_exact"), F.count_distinct("movie_id").alias("m_exact")
-    )
-    joined = est.join(exact, "rating_year", "left")
-    return joined.select(
-        "rating_year", "n_ratings",
-        F.when(F.col("u_est") < exact_below, F.col("u_exact")).otherwise(F.col("u_est")).cast("bigint").alias("n_users"),
-        F.when(F.col("m_est") < exact_below, F.col("m_exact")).otherwise(F.col("m_est")).cast("bigint").alias("n_movies"),
-    )
+    ids = valid.select("rating_year", F.explode(F.array(
+        F.struct(F.lit(True).alias("user"), F.col("user_id").alias("id")),
+        F.struct(F.lit(False).alias("user"), F.col("movie_id").alias("id")))).alias("k")).select("rating_year", "k.*")
+    width = 32_768
+    slot = F.pmod(F.xxhash64("id"), F.lit(buckets * width))
+    bits = ids.groupBy("rating_year", "user", F.floor(slot / width).alias("bucket")).agg(
+        F.bitmap_count(F.bitmap_construct_agg(slot % width)).alias("n"))
+    seen = F.sum("n")
+    room = float(buckets * width)
+    # Ids that fall together are made up for by the expected share of free bits.
+    estimate = lambda n: F.round(-room * F.log1p(-n / room)).cast("bigint")
+    counts = bits.groupBy("rating_year").pivot("user", [True, False]).agg(seen)
+    totals = valid.groupBy("rating_year").agg(F.count(F.lit(1)).alias("n_ratings"))
+    return totals.join(counts, "rating_year").select(
+        "rating_year", "n_ratings", estimate(F.col("true")).alias("n_users"), estimate(F.col("false")).alias("n_movies"))
 
 
 def approx_top_movies(spark: SparkSession, table_dir: str, k: int = 20) -> DataFrame:
