@@ -147,7 +147,7 @@ def _nearest_in_shard(neighbours: int):
                     products[np.ix_(visiting, at)] = asked[visiting] @ vectors[at].T
                 products[own[:, None] == ids[None, :]] = -np.inf
                 nth = max(0, len(ids) - neighbours)
-                least = np.maximum(np.partition(products, nth, axis=1)[:, nth], -np.finfo(float).max)
+                least = np.maximum(np.partition(products, nth, axis=1)[:, nth], -1e300)
                 # Rounding may differ by place in a matrix product, so near ties are scored again and then cut.
                 q, v = np.nonzero(products >= (least - 1e-9 * np.maximum(1, np.abs(least)))[:, None])
                 score = inner_products(asked[q], vectors[v])
