@@ -156,12 +156,16 @@ def _verify_cells(threshold: float):
     return run
 
 
-def find_links(sets: DataFrame, writer: session.TableWriter, threshold: float = THRESHOLD, trees: int = TREES,
+def find_links(texts: DataFrame, sets: DataFrame, writer: session.TableWriter, threshold: float = THRESHOLD, trees: int = TREES,
                part_members: int = PART_MEMBERS) -> DataFrame:
-    """Links among distinct shingle sets: ``row``, ``other`` of its group and the number of ``links`` found there."""
-    met = sets.select("row", "prefixes", F.posexplode("prefixes").alias("tree", "prefix"))
-    crowds = met.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = store(met.join(crowds, ["tree", "prefix"]), writer, "met")
+    """Links among ``texts`` (``row, prefixes``): ``row``, ``other`` of its group and the ``links`` found there.
+
+    ``sets`` has the shingles of these rows, and may have more rows.
+    """
+    entries = texts.select("row", F.posexplode("prefixes").alias("tree", "prefix"))
+    crowds = entries.groupBy("tree", "prefix").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    met = store(entries.join(crowds, ["tree", "prefix"]), writer, "crowded").join(texts.select("row", "prefixes"), "row")
+    met = store(met, writer, "met")
     # Where all members of a crowd already met in one earlier tree, it brings no new pair.
     again = [F.min(F.col("prefixes")[k]) == F.max(F.col("prefixes")[k]) for k in range(trees)]
     new = met.groupBy("tree", "prefix", "members").agg(F.array(*again).alias("again")).where(
@@ -218,8 +222,8 @@ def find_near_copies(rows: DataFrame, writer: session.TableWriter, threshold: fl
     signed = store(sign(rows, TREES, prefix_length(threshold=threshold)), writer, "signed")
     shared = signed.groupBy("shared").agg(F.min("row").alias("text"))
     members = store(signed.select("row", "shared").join(shared, "shared").select("row", "text"), writer, "members")
-    texts = signed.join(members.where("row = text").select("row"), "row", "left_semi")
-    links = store(find_links(texts, writer, threshold), writer, "links")
+    texts = signed.select("row", "prefixes").join(members.where("row = text").select("row"), "row", "left_semi")
+    links = store(find_links(store(texts, writer, "texts"), signed, writer, threshold), writer, "links")
     roots = components(links.select(F.col("row").alias("a"), F.col("other").alias("b")), writer)
     counts = links.groupBy(F.col("row").alias("text")).agg(F.sum("links").alias("links"))
     found = (

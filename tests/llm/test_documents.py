@@ -151,7 +151,7 @@ def test_crowded_prefixes_are_dealt_in_parts_without_losing_links(spark, writer)
     texts = [" ".join([f"w{i}" for i in range(100)] + [f"end{k}"]) for k in range(12)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     signed = store(near_copies.sign(number_rows(frame, writer), near_copies.TREES, 5), writer, "sets")
-    links = near_copies.find_links(signed, writer, part_members=5).groupBy("row").agg(F.sum("links").alias("n")).collect()
+    links = near_copies.find_links(signed, signed, writer, part_members=5).groupBy("row").agg(F.sum("links").alias("n")).collect()
     assert [r["n"] for r in links] == [11] * 12
 
 
