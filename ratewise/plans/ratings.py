@@ -336,6 +336,20 @@ def holdout_return_unseen(spark: SparkSession, table_dir: str) -> DataFrame:
     return sides.select(*RATING_FIELDS, "side")
 
 
+def anti_join_natural(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hold-out candidates that match no hold-out row on all columns: the rows that go back to training.
+
+    Candidates are a fixed tenth of the rows by user and movie; those whose user
+    and movie both occur among the other rows form the hold-out.
+    """
+    session.prepare(spark)
+    rows = ratings_table(spark, table_dir).select(*RATING_FIELDS)
+    chosen = (F.col("user_id") + 7 * F.col("movie_id")) % 10 == 0
+    candidates = rows.where(chosen)
+    holdout = split.keep_seen(candidates, rows.where(~chosen), ["user_id", "movie_id"])
+    return split.drop_natural_matches(candidates, holdout).select(*RATING_FIELDS)
+
+
 def seeded_holdout(valid: DataFrame, writer: session.TableWriter) -> DataFrame:
     """Split valid ratings into written training and hold-out tables; return all rows with ``side``."""
     valid = writer(valid, "valid")
