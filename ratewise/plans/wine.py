@@ -324,7 +324,8 @@ def fold_metrics(scored: DataFrame, label: str, lambdas: list[float]) -> DataFra
     err = y - F.col("p")
     return long.groupBy("fold", "i").agg(
         F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.pow(F.corr("p", y), 2).alias("rsquared"),
+        # Null where predictions or scores are constant.
+        F.pow(F.try_divide(F.covar_samp("p", y), F.stddev_samp("p") * F.stddev_samp(y)), 2).alias("rsquared"),
         F.avg(F.abs(err)).alias("mae"),
     ).select("fold", F.element_at(F.array(*[F.lit(x) for x in lambdas]), F.col("i") + 1).alias("lam"),
              "rmse", "rsquared", "mae")
