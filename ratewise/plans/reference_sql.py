@@ -342,6 +342,39 @@ SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, count(*) AS n_li
 FROM s, mu GROUP BY 1, mu"""
 
 
+EFFECT_DRIFT = f"""WITH {_MERGED}, {VALID},
+old AS (SELECT user_id, movie_id, max(struct_pack(e := epoch_s, r := rating)).r AS rating
+        FROM valid WHERE epoch_s IS NOT NULL GROUP BY 1, 2),
+mo AS (SELECT avg(rating) AS mu FROM old), mn AS (SELECT avg(rating) AS mu FROM merged),
+o AS (SELECT movie_id, sum(rating - mu) / (count(*) + 5.25) AS b, count(*) AS n FROM old, mo GROUP BY movie_id),
+w AS (SELECT movie_id, sum(rating - mu) / (count(*) + 5.25) AS b, count(*) AS n FROM merged, mn GROUP BY movie_id)
+SELECT movie_id, o.b AS b_old, coalesce(o.n, 0) AS n_old, w.b AS b_new, coalesce(w.n, 0) AS n_new, w.b - o.b AS drift
+FROM o FULL JOIN w USING (movie_id)"""
+
+USER_GENRE_TASTE = f"""WITH {VALID}, {CATALOGUE},
+names AS (SELECT DISTINCT movie_id, trim(g, {WS}) AS genre
+          FROM (SELECT movie_id, unnest(string_split(genres, '|')) AS g FROM movies)),
+own AS (SELECT user_id, avg(rating) AS user_mean FROM valid GROUP BY user_id)
+SELECT user_id, genre, count(*) AS n_ratings, avg(rating) AS mean_rating, any_value(user_mean) AS user_mean
+FROM valid JOIN names USING (movie_id) JOIN own USING (user_id) WHERE genre <> '' GROUP BY user_id, genre"""
+
+RATING_MODEL_BACKTEST = f"""WITH {VALID},
+rated AS (SELECT *, strftime(make_timestamp(epoch_s * 1000000), '%Y') AS year FROM valid WHERE epoch_s IS NOT NULL),
+years AS (SELECT DISTINCT year AS rating_year FROM rated),
+past AS (SELECT * FROM years JOIN rated ON year < rating_year),
+mu AS (SELECT rating_year, avg(rating) AS mu, count(*) AS n_train FROM past GROUP BY rating_year),
+bm AS (SELECT rating_year, movie_id, sum(rating - mu) / (count(*) + 5.25) AS bm
+       FROM past JOIN mu USING (rating_year) GROUP BY 1, 2),
+bu AS (SELECT rating_year, user_id, sum(rating - mu - bm) / (count(*) + 5.25) AS bu
+       FROM past JOIN mu USING (rating_year) JOIN bm USING (rating_year, movie_id) GROUP BY 1, 2)
+SELECT y.rating_year, coalesce(any_value(n_train), 0) AS n_train, count(*) AS n_scored,
+       count(*) FILTER (WHERE bm IS NULL OR bu IS NULL) AS n_unseen, sqrt(avg((rating - mu) ^ 2)) AS rmse_mean,
+       sqrt(avg((rating - mu - coalesce(bm, 0) - coalesce(bu, 0)) ^ 2)) AS rmse
+FROM years y JOIN rated r ON r.year = y.rating_year LEFT JOIN mu ON mu.rating_year = y.rating_year
+LEFT JOIN bm ON bm.rating_year = y.rating_year AND bm.movie_id = r.movie_id
+LEFT JOIN bu ON bu.rating_year = y.rating_year AND bu.user_id = r.user_id GROUP BY y.rating_year"""
+
+
 def _missing(table: str, columns: dict[str, bool]) -> str:
     parts = []
     for c, is_float in columns.items():
@@ -519,6 +552,9 @@ def reference_sql() -> dict[str, str]:
         "merge_rating_deliveries": MERGE_RATING_DELIVERIES,
         "refresh_effect_tables": REFRESH_EFFECT_TABLES,
         "score_deliveries": SCORE_DELIVERIES,
+        "effect_drift": EFFECT_DRIFT,
+        "user_genre_taste": USER_GENRE_TASTE,
+        "rating_model_backtest": RATING_MODEL_BACKTEST,
         "missing_check": MISSING_CHECK,
         "wide_to_long": WIDE_TO_LONG,
         "encode_fixed_levels": ENCODE_FIXED_LEVELS,
