@@ -16,15 +16,16 @@ Every output of batch ``n`` is written under ``batch_id=n`` (or as version
 ``n + 1``) with overwrite, and the streaming checkpoint records which batches
 are done, so a batch replayed after a stop or a lost executor rewrites the
 same files: each line lands exactly once.  Resends are found against the
-keys accepted by earlier batches (``seen``) and, within a batch, by the
-smallest ``line_id``.  Files are expected to arrive in ``received_at`` order,
+keys accepted by earlier batches (``seen``, kept by month of rating, so that a
+batch reads only the months that its lines name) and, within a batch, by the
+earliest arrival.  Files are expected to arrive in ``received_at`` order,
 so the first arrival of a rating is also its smallest ``line_id``; a resend
 that arrived before its original would keep the earlier arrival instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +34,12 @@ from ratewise.sources.delimited import RATING_FIELDS, parse_rating_lines
 
 LINE_SCHEMA = "line_id bigint, file_name string, received_at timestamp, value string"
 WEEK = 7 * 86400
+SEEN_SCHEMA = "user_id bigint, movie_id bigint, rating double, epoch_s bigint, batch_id bigint, month bigint"
+
+
+def rated_month() -> Column:
+    """Number of the 30-day span that a rating was given in."""
+    return F.floor(F.col("epoch_s") / (30 * 86400)).alias("month")
 
 
 def delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,14 +68,28 @@ class DeliveryBatches:
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def _earlier(self, spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
-        if not _has_data(spark, self.path(name)):
-            return None
-        return spark.read.parquet(self.path(name)).where(F.col("batch_id") < batch_id)
-
     def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(name)}/batch_id={batch_id}")
 
+    def _accept(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> DataFrame:
+        """Write and return the batch's valid lines that no earlier line equals."""
+        first = Window.partitionBy(*RATING_FIELDS).orderBy("received_at", "line_id")
+        fresh = parsed.where("valid").withColumn("_rn", F.row_number().over(first)).where("_rn = 1").select(
+            "line_id", "file_name", "received_at", *RATING_FIELDS
+        )
+        if _has_data(spark, self.path("seen")):
+            # Calendar months only, not keys, come to the driver.
+            months = [r[0] for r in fresh.select(rated_month()).distinct().collect()]
+            seen = spark.read.schema(SEEN_SCHEMA).parquet(self.path("seen"))
+            known = seen.where((F.col("batch_id") < batch_id) & F.col("month").isin(months))
+            fresh = fresh.join(known.select(*RATING_FIELDS), RATING_FIELDS, "left_anti")
+        self._write(fresh, "ratings", batch_id)
+        accepted = spark.read.parquet(f"{self.path('ratings')}/batch_id={batch_id}")
+        keys = accepted.select(*RATING_FIELDS, rated_month())
+        keys.repartition("month").write.mode("overwrite").partitionBy("month").parquet(
+            f"{self.path('seen')}/batch_id={batch_id}")
+        return accepted
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed = parse_rating_lines(batch).persist()
@@ -80,16 +101,7 @@ class DeliveryBatches:
     def _process(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
         self._write(parsed.where(~F.col("valid")).select("line_id", "file_name", "value", "reason"),
                     "quarantine", batch_id)
-        first = Window.partitionBy(*RATING_FIELDS).orderBy("line_id")
-        fresh = parsed.where("valid").withColumn("_rn", F.row_number().over(first)).where("_rn = 1").select(
-            "line_id", "file_name", "received_at", *RATING_FIELDS
-        )
-        seen = self._earlier(spark, "seen", batch_id)
-        if seen is not None:
-            fresh = fresh.join(seen.select(*RATING_FIELDS), RATING_FIELDS, "left_anti")
-        self._write(fresh, "ratings", batch_id)
-        accepted = spark.read.parquet(f"{self.path('ratings')}/batch_id={batch_id}")
-        self._write(accepted.select(*RATING_FIELDS), "seen", batch_id)
+        accepted = self._accept(spark, parsed, batch_id)
 
         on_time = F.col("epoch_s") >= F.unix_seconds("received_at") - F.lit(self.late_after_s)
         day = F.to_date(F.timestamp_seconds("epoch_s"))
@@ -135,6 +147,29 @@ class DeliveryBatches:
         versioned.write_version(totals, self.path("movie_totals"), batch_id + 1)
 
 
+class ScoredBatches(DeliveryBatches):
+    """Scores each accepted line with the effect tables that are current when its batch starts.
+
+    ``effects_path`` is a versioned table of ``effect, key_value, b, n`` rows, so
+    a refresh takes hold from the next batch on.
+    """
+
+    def __init__(self, out_dir: str, effects_path: str):
+        super().__init__(out_dir)
+        self.effects_path = effects_path
+
+    def _process(self, spark: SparkSession, parsed: DataFrame, batch_id: int) -> None:
+        accepted = self._accept(spark, parsed, batch_id)
+        effects = versioned.read_latest(spark, self.effects_path)
+        mean = effects.where("effect = 'mu'").first()["b"]
+        pred = F.lit(mean)
+        for name in ("movie", "user"):
+            table = effects.where(F.col("effect") == name).select(F.col("key_value").alias(f"{name}_id"), F.col("b").alias(f"b_{name}"))
+            accepted = accepted.join(table, f"{name}_id", "left")
+            pred = pred + F.coalesce(f"b_{name}", F.lit(0.0))
+        self._write(accepted.select("line_id", "user_id", "movie_id", "rating", pred.alias("pred")), "scored", batch_id)
+
+
 def day_totals(parts: DataFrame) -> DataFrame:
     """Per event day with on-time lines: count, mean rating and lines dropped as too late."""
     out = parts.groupBy("event_day").agg(
@@ -147,11 +182,11 @@ def day_totals(parts: DataFrame) -> DataFrame:
 
 
 def run_available(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                  max_files_per_trigger: int | None = None) -> None:
+                  max_files_per_trigger: int | None = None, batches: DeliveryBatches | None = None) -> None:
     """Process every file that has arrived, then stop; the checkpoint makes the next run resume."""
     query: StreamingQuery = (
         delivery_stream(spark, source_dir, max_files_per_trigger).writeStream
-        .foreachBatch(DeliveryBatches(out_dir))
+        .foreachBatch(batches or DeliveryBatches(out_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -165,6 +200,10 @@ def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/ratings").drop("batch_id")
 
 
+def scored_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir.rstrip('/')}/scored").drop("batch_id")
+
+
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/quarantine").drop("batch_id")
 
