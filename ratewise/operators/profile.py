@@ -1,17 +1,18 @@
 """Table profiles: summaries, structure, missing values, group means, cross tabs.
 
-Every profile is a single aggregation pass whose one result row is reshaped
-into one row per column with ``inline``, so the scan is shared by all columns.
+Every profile scans its table once for all columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+Materialize = Callable[[DataFrame, str], DataFrame]
+QUARTILES = (0.25, 0.5, 0.75)
 FLOAT_TYPES = (T.DoubleType, T.FloatType)
 
 
@@ -24,62 +25,49 @@ def _missing(df: DataFrame, c: str) -> Column:
     return col.isNull() | F.isnan(col) if _is_float(df, c) else col.isNull()
 
 
-def summary_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def summary_profile(df: DataFrame, materialize: Materialize, columns: Sequence[str] | None = None) -> DataFrame:
     """Min, quartiles, mean, max and missing count of each numeric column.
 
     Statistics skip null and NaN; quartiles interpolate linearly between order
-    statistics at 1 + (n - 1) p.  ``percentile`` keeps one counter per distinct
-    value, which suits ratings, ids of a bounded population and fixed-precision
-    measurements; ``approx_summary_profile`` serves unbounded columns.
+    statistics at 1 + (n - 1) p.  Equal values are counted first, the counts
+    are sorted over all tasks and written, and each task's share of rows tells
+    where the wanted order statistics lie.
     """
     columns = list(columns or df.columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.when(~_missing(df, c), F.col(c).cast("double"))
-        aggs += [
-            F.min(v).alias(f"min{i}"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.max(v).alias(f"max{i}"),
-            F.count_if(_missing(df, c)).alias(f"miss{i}"),
-        ]
-    return _rows_per_column(df.agg(*aggs), columns)
-
-
-def approx_summary_profile(df: DataFrame, columns: Sequence[str] | None = None,
-                           accuracy: int = 10000) -> DataFrame:
-    """As ``summary_profile`` with quartiles from a bounded-memory quantile sketch."""
-    columns = list(columns or df.columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.when(~_missing(df, c), F.col(c).cast("double"))
-        aggs += [
-            F.min(v).alias(f"min{i}"),
-            F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.max(v).alias(f"max{i}"),
-            F.count_if(_missing(df, c)).alias(f"miss{i}"),
-        ]
-    return _rows_per_column(df.agg(*aggs), columns)
-
-
-def _rows_per_column(one: DataFrame, columns: Sequence[str]) -> DataFrame:
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"min{i}").alias("min_value"),
-                F.col(f"q{i}")[0].alias("q1"),
-                F.col(f"q{i}")[1].alias("median"),
-                F.col(f"mean{i}").alias("mean_value"),
-                F.col(f"q{i}")[2].alias("q3"),
-                F.col(f"max{i}").alias("max_value"),
-                F.col(f"miss{i}").cast("bigint").alias("n_missing"),
-            )
-            for i, c in enumerate(columns)
-        ]
-    )
-    return one.select(F.inline(rows))
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.when(~_missing(df, c), F.col(c).cast("double")).alias("v")) for c in columns])
+    counts = df.select(F.inline(cells)).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    ordered = materialize(counts.orderBy("column_name", "v").withColumn("task", F.spark_partition_id()), "value_counts")
+    present = ordered.where(F.col("v").isNotNull())
+    filled = F.sum(F.when(F.col("v").isNotNull(), F.col("n")))
+    totals = ordered.groupBy("column_name").agg(
+        F.min("v").alias("min_value"), F.try_divide(F.sum(F.col("v") * F.col("n")), filled).alias("mean_value"),
+        F.max("v").alias("max_value"), F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("n_missing"),
+        filled.alias("total"))
+    # One row per column and task of the sort.
+    shares = present.groupBy("column_name", "task").agg(F.sum("n").alias("share"))
+    before = F.sum("share").over(Window.partitionBy("column_name").orderBy("task")) - F.col("share")
+    shares = shares.withColumn("before", before)
+    spot = F.lit(1) + (F.col("total") - 1) * F.col("p")
+    spots = totals.select("column_name", "total", F.explode(F.array(*map(F.lit, QUARTILES))).alias("p")).select(
+        "column_name", "p", (spot - F.floor(spot)).alias("part"), F.explode(F.array(F.floor(spot), F.ceil(spot))).alias("k"))
+    spots = spots.distinct()
+    inside = (F.col("k") > F.col("before")) & (F.col("k") <= F.col("before") + F.col("share"))
+    wanted = spots.join(shares, "column_name").where(inside)
+    # Only the tasks that hold a wanted place are counted through, each on its own.
+    place = F.sum("n").over(Window.partitionBy("column_name", "task").orderBy("v"))
+    placed = present.join(F.broadcast(wanted.select("column_name", "task").distinct()), ["column_name", "task"], "left_semi")
+    placed = placed.withColumn("upto", place)
+    found = placed.join(F.broadcast(wanted), ["column_name", "task"]).where(
+        (F.col("k") - F.col("before") <= F.col("upto")) & (F.col("k") - F.col("before") > F.col("upto") - F.col("n")))
+    low, high = F.min_by("v", "k"), F.max_by("v", "k")
+    quartiles = found.groupBy("column_name", "p").agg((low + (high - low) * F.first("part")).alias("q"))
+    wide = quartiles.groupBy("column_name").agg(
+        *(F.max(F.when(F.col("p") == p, F.col("q"))).alias(name) for p, name in zip(QUARTILES, ("q1", "median", "q3"))))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(totals, "column_name", "left").join(wide, "column_name", "left").select(
+        "column_name", "min_value", "q1", "median", "mean_value", "q3", "max_value",
+        F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"))
 
 
 def missing_check(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -158,7 +158,7 @@ def rmse(spark: SparkSession, table_dir: str) -> DataFrame:
 def ratings_summary_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Min, quartiles, mean, max and null count of each ratings column, all rows counted."""
     session.prepare(spark)
-    return profile.summary_profile(ratings_table(spark, table_dir), RATING_FIELDS)
+    return profile.summary_profile(ratings_table(spark, table_dir), session.TableWriter(spark, "summary_profile"), RATING_FIELDS)
 
 
 def validate_ratings(spark: SparkSession, table_dir: str, max_share: float = 0.01) -> DataFrame:

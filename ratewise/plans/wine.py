@@ -103,7 +103,7 @@ def structure_profile(spark: SparkSession, table_dir: str) -> DataFrame:
 def summary_profile(spark: SparkSession, table_dir: str) -> DataFrame:
     """Min, quartiles, mean, max and missing (null or NaN) count of every wine column."""
     session.prepare(spark)
-    return profile.summary_profile(wine_table(spark, table_dir))
+    return profile.summary_profile(wine_table(spark, table_dir), session.TableWriter(spark, "summary_profile"))
 
 
 def wine_score_means(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from ratewise import session
 from ratewise.functions.columns import epoch_to_timestamp, release_year, title_without_year, year_text
 from ratewise.operators import correlation, distributions, effects, ordering, profile, split
 from ratewise.plans.ratings import histogram
@@ -132,8 +133,11 @@ def test_natural_anti_join_matches_nulls(spark):
 
 def test_quartiles_interpolate_linearly(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,), (float("nan"),)], "v double")
-    r = profile.summary_profile(df, ["v"]).first()
+    df = df.withColumn("gone", F.lit(None).cast("double"))
+    table = profile.summary_profile(df, session.TableWriter(spark, "test_summary")).collect()
+    r, gone = sorted(table, key=lambda row: row["n_missing"])
     assert (r["q1"], r["median"], r["q3"], r["n_missing"]) == (1.75, 2.5, 3.25, 2)
+    assert tuple(gone) == ("gone", None, None, None, None, None, None, 6)
 
 
 def test_histogram_fills_empty_bins(spark):
