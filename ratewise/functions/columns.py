@@ -96,12 +96,6 @@ def year_text(ts: Column | str) -> Column:
     return F.date_format(col_(ts), "yyyy")
 
 
-def nan_to_null(c: Column | str) -> Column:
-    """Floating NaN becomes null, so null and NaN can be skipped together."""
-    c = col_(c)
-    return F.when(~F.isnan(c), c)
-
-
 def present(c: Column | str) -> Column:
     """True when a floating value is neither null nor NaN."""
     c = col_(c)

@@ -131,12 +131,6 @@ def mark_resends(parsed: DataFrame, order: str = "line_id") -> DataFrame:
     return valid.unionByName(invalid)
 
 
-def valid_deliveries(lines: DataFrame) -> DataFrame:
-    """Valid, first-sent delivered ratings with their line metadata."""
-    parsed = mark_resends(parse_rating_lines(lines))
-    return parsed.filter(F.col("valid") & ~F.col("resent")).drop("valid", "resent", "reason")
-
-
 def split_catalogue_line(lines: DataFrame, value: str = "value",
                          keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Exactly three raw fields per catalogue line: id, title and genres.
