@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratewise import session
 from ratewise.llm.storage import number_rows, store
-from ratewise.llm.words import LETTERS, hashed, mix
+from ratewise.llm.words import LETTERS, hashed, mix, part_words
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -65,7 +65,7 @@ def sign(rows: DataFrame, trees: int, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for s, texts in hashed(batch.column(1), LETTERS):
+            for s, texts in hashed(part_words(batch.column(1)), LETTERS):
                 full, ends = shingles(texts.words(), texts.bounds)
                 some = np.flatnonzero(np.diff(ends))
                 if not len(some):

@@ -12,15 +12,22 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _ODD = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20_24).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTES[ord("A") : ord("Z") + 1] = _BYTES[ord("a") : ord("z") + 1]
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 NOT_SPACE = ~SPACES
+#: Bytes inside words; outside ASCII, ``part_words`` must first take out what is no letter or digit.
 LETTERS = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
 
 
+def part_words(texts: pa.Array) -> pa.Array:
+    """Put a space in place of characters outside ASCII that are neither letters, their marks nor digits."""
+    return pc.replace_substring_regex(texts.cast(pa.large_string()), r"[^\x00-\x7F\p{L}\p{M}\p{N}]+", " ")
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread differences over all bits of 64-bit numbers."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

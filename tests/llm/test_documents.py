@@ -147,6 +147,18 @@ def test_near_copies_match_all_pairs(spark, writer):
     assert [got[i]["class_size"] for i in (63, 64, 65)] == [1, 1, 1]
 
 
+def test_near_copies_in_scripts_without_spaces_and_with_other_quotes(spark, writer):
+    # Made-up texts: clauses of five Chinese characters, and numbered words in quotes.
+    clauses = ["".join(chr(0x4E00 + 5 * i + k) for k in range(5)) for i in range(60)]
+    changed = [*clauses[:30], clauses[30][:4] + "龍", *clauses[31:]]
+    quoted = [f"it's \"word{i}\" - " for i in range(40)]
+    curly = [f"it\u2019s\u00a0\u201cword{i}\u201d \u2014 " for i in range(40)]
+    texts = ["，".join(clauses) + "。", "。".join(changed), "".join(quoted), "".join(curly)]
+    rows = number_rows(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), writer)
+    got = {r["doc_id"]: r["class_id"] for r in near_copies.find_near_copies(rows, writer).collect()}
+    assert got[0] == got[1] != got[2] == got[3]
+
+
 def test_crowded_prefixes_are_dealt_in_parts_without_losing_links(spark, writer):
     texts = [" ".join([f"w{i}" for i in range(100)] + [f"end{k}"]) for k in range(12)]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
