@@ -30,6 +30,7 @@ TABLES = 2
 WIDTH = 1.5
 BUCKET_ROWS = 1000
 SHARD_ROWS = 16384
+BLOCK_QUERIES = 32768
 SAMPLE_ROWS = 4096
 
 
@@ -163,22 +164,27 @@ def _nearest_in_shard(neighbours: int):
 NONE = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
 
 
-def _search(rows: DataFrame, probing: DataFrame, held: DataFrame, counts: DataFrame, shards: int, neighbours: int) -> DataFrame:
+def _search(rows: DataFrame, probing: DataFrame, held: DataFrame, counts: DataFrame, shards: int, queries: int,
+            neighbours: int) -> DataFrame:
     """Best candidates of each query, first in each shard of buckets and then over all.
 
     Buckets are dealt to shards whole, and in parts where one is as large as a shard.
+    The ``queries`` are dealt to blocks, and each block meets a shard in a task of its
+    own.  A block is so large that it visits every shard, so each gets all the rows.
     """
-    keys = ["table", "bucket"]
+    keys, cell = ["table", "bucket"], ["table", "shard", "block"]
+    blocks = max(1, math.ceil(queries / BLOCK_QUERIES))
     parts = counts.select(*keys, F.ceil(F.col("rows") / SHARD_ROWS).cast("int").alias("parts"))
     shard = F.pmod(F.xxhash64(*keys, "part"), F.lit(shards)).alias("shard")
     # Both sides need the vectors, under columns of their own.
     vectors = lambda: rows.select(F.col("row").alias("of"), F.col("vec_id").alias("id"), F.col("vector").alias("vector"))
     dealt = held.join(parts, keys).withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")).cast("int")).select(
-        "row", *keys, shard).join(vectors(), F.col("row") == F.col("of"))
+        "row", *keys, shard).join(vectors(), F.col("row") == F.col("of")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     asked = probing.join(parts, keys).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "row", *keys, shard).groupBy("row", "table", "shard").agg(F.collect_set("bucket").alias("buckets")).join(
-        vectors(), F.col("row") == F.col("of"))
-    found = asked.groupBy("table", "shard").cogroup(dealt.groupBy("table", "shard")).applyInArrow(
+        vectors(), F.col("row") == F.col("of")).withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int"))
+    found = asked.groupBy(*cell).cogroup(dealt.groupBy(*cell)).applyInArrow(
         _nearest_in_shard(neighbours), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= neighbours)
@@ -200,7 +206,8 @@ def nearest(vectors: DataFrame, queries: Column, writer: session.TableWriter, ne
         F.col("vec_id").isNotNull() & usable(F.col("vector")))
     rows = store(rows.select("*", F.coalesce(queries, F.lit(False)).alias("query"), F.monotonically_increasing_id().alias("row")),
                  writer, "vectors")
-    sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    sizes = rows.groupBy(F.size("vector").alias("size")).agg(
+        F.count(F.lit(1)).alias("count"), F.count_if("query").alias("queries")).orderBy(F.desc("count"), "size").first()
     if sizes is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("vector") == sizes["size"])
@@ -209,15 +216,15 @@ def nearest(vectors: DataFrame, queries: Column, writer: session.TableWriter, ne
     counts = store(held.groupBy("table", "bucket").agg(F.count(F.lit(1)).alias("rows")), writer, "counts")
     asked, shards = rows.where("query"), math.ceil(sizes["count"] / SHARD_ROWS)
     visited = _buckets(asked, index, 1 - (1 - recall) ** (1 / TABLES))
-    found = store(_search(rows, visited, held, counts, shards, neighbours), writer, "found")
+    found = store(_search(rows, visited, held, counts, shards, sizes["queries"], neighbours), writer, "found")
     enough = min(neighbours, sizes["count"] - 1)
     short = asked.join(found.where(F.col("rank") >= enough), F.col("query_id") == asked["vec_id"], "left_anti")
-    if enough > 0 and not short.isEmpty():
+    if enough > 0 and (left := short.count()):
         one = counts.where("table = 0")
         names = one.agg(F.collect_list("bucket").alias("buckets"))
         every = short.select("row", F.lit(0).alias("table")).join(F.broadcast(names)).select(
             "row", "table", F.explode("buckets").alias("bucket"))
-        more = _search(rows, every, held.where("table = 0"), one, shards, neighbours)
+        more = _search(rows, every, held.where("table = 0"), one, shards, left, neighbours)
         found = found.join(short, F.col("query_id") == short["vec_id"], "left_anti").unionByName(more)
     return found.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 

@@ -57,6 +57,26 @@ def test_neighbours_reach_the_recall_and_leave_odd_vectors_out(spark):
     assert hits / (150 * 20) >= 0.9
 
 
+def test_no_task_holds_more_than_a_block_of_queries(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(600, 8)))], "vec_id long, embedding array<double>")
+    search = lambda name: sorted(map(tuple, neighbours.nearest(frame, F.col("vec_id") % 2 == 0, session.TableWriter(spark, name)).collect()))
+    want, in_shard = search("whole"), neighbours._nearest_in_shard
+
+    def bounded(count):
+        run = in_shard(count)
+
+        def checked(queries, held):
+            assert queries.num_rows <= 100, queries.num_rows
+            return run(queries, held)
+
+        return checked
+
+    monkeypatch.setattr(neighbours, "_nearest_in_shard", bounded)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50, raising=False)
+    assert search("blocks") == want
+
+
 def test_few_vectors_give_all_candidates(spark):
     frame = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 5)], "vec_id long, embedding array<double>")
     got = neighbours.nearest(frame, F.col("vec_id") == 2, session.TableWriter(spark, "few")).orderBy("rank").collect()
