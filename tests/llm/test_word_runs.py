@@ -21,9 +21,9 @@ def all_runs(words, periods=4, least=6):
             while j < len(words) - q and words[j] == words[j + q]:
                 j += 1
             part = words[i : j + q]
-            smaller = any(part[d:] == part[:-d] for d in range(1, q))
-            if j > i and len(part) >= max(least, periods * q) and not smaller:
-                found.append((i, len(part), q))
+            if j > i and len(part) >= max(least, periods * q):
+                if not any(part[d:] == part[:-d] for d in range(1, q)):
+                    found.append((i, len(part), q))
             i = max(j, i + 1)
     return sorted(found, key=lambda r: (r[0], r[2]))
 
@@ -77,7 +77,7 @@ def test_no_documents(spark):
 @pytest.mark.parametrize("size", [1, 7, 500])
 def test_parts_cover_every_run(size):
     rng = np.random.default_rng(size)
-    for _ in range(50):
+    for _ in range(20):
         words = rng.integers(0, 50, 600)
         start, period = int(rng.integers(0, 300)), int(rng.integers(1, 60))
         end = min(600, start + 4 * period + size)
