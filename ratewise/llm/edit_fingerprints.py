@@ -32,24 +32,24 @@ from ratewise.llm.storage import store
 
 BITS = 1024
 SEED = 13
-STEPS = 256  # steps whose tables are made together
+STEPS = 256  # steps in a table of moves
+TABLES = 64  # after so many tables they come again
 FEW = 32  # walks that are quicker one by one than side by side
-GROUP_CHARS = 1 << 24
+GROUP_CHARS = 1 << 22
 THRESHOLD = 0.9
 PART_MEMBERS = 1024
 
 
-@lru_cache(maxsize=64)
-def _moves(block: int) -> np.ndarray:
-    """For each step of a block and each character class, whether the walk moves on; at class 0, the end, it stays."""
-    table = np.random.default_rng([SEED, block]).integers(0, 2, (STEPS, 256), np.uint8)
+@lru_cache(maxsize=TABLES)
+def _table(number: int) -> tuple[np.ndarray, list[bytes]]:
+    table = np.random.default_rng([SEED, number]).integers(0, 2, (STEPS, 256), np.uint8)
     table[:, 0] = 0
-    return table
+    return table, [row.tobytes() for row in table]
 
 
-@lru_cache(maxsize=4096)
-def _move_rows(block: int) -> list[bytes]:
-    return [row.tobytes() for row in _moves(block)]
+def _moves(block: int) -> tuple[np.ndarray, list[bytes]]:
+    """For each step of a block and each character class, whether the walk moves on; at class 0, the end, it stays."""
+    return _table(block % TABLES)
 
 
 @lru_cache(maxsize=1)
@@ -86,7 +86,7 @@ def fingerprint(texts: list[str]) -> np.ndarray:
     length, written, width, block = np.zeros(len(texts), np.int64), [], len(texts), 0
     while width > FEW:
         seen, now = np.empty((STEPS, width), np.uint8), at[:width]
-        for row, moves in zip(seen, _moves(block)):
+        for row, moves in zip(seen, _moves(block)[0]):
             np.take(codes, now, out=row)
             now += moves[row]
         written.append(seen)
@@ -97,7 +97,7 @@ def fingerprint(texts: list[str]) -> np.ndarray:
     for start in at[:width].tolist():
         walk, text, here, k = bytearray(), codes[start : start + int(np.argmin(codes[start:] != 0)) + 1].tobytes(), 0, block
         while text[here]:
-            for moves in _move_rows(k):
+            for moves in _moves(k)[1]:
                 c = text[here]
                 walk.append(c)
                 here += moves[c]

@@ -22,7 +22,7 @@ def walked(text):
     at, seen = 0, []
     while codes[at]:
         seen.append(codes[at])
-        at += int(prints._moves((len(seen) - 1) // prints.STEPS)[(len(seen) - 1) % prints.STEPS][codes[at]])
+        at += int(prints._moves((len(seen) - 1) // prints.STEPS)[0][(len(seen) - 1) % prints.STEPS][codes[at]])
     steps, value = prints._samples()
     last = max(len(seen), 1)
     bits = [value[k][seen[max(s for s in own if s < last)] if seen else 0] for k, own in enumerate(steps)]
