@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ratewise import session
 from ratewise.functions.columns import epoch_to_timestamp, is_half_star, on_rating_scale, year_text
 from ratewise.operators import effects as fx
-from ratewise.operators import ordering, profile, smoothing, split
+from ratewise.operators import bootstrap, ordering, profile, smoothing, split, variance
 from ratewise.sources.delimited import RATING_FIELDS, movies_dimension
 
 RATING_GRID = fx.grid(0.0, 10.0, 0.25)
@@ -375,6 +375,7 @@ def baseline_model(spark: SparkSession, table_dir: str) -> DataFrame:
                          F.col("n_holdout").cast("bigint"))
 
 
+MODELS = ["mean", "movie", "user", "release_year", "movie+user", "movie+user+release_year", "regularized movie+user"]
 EFFECT_NAMES = {"movie_id": "movie", "user_id": "user", "release_year": "release_year"}
 
 
@@ -451,54 +452,41 @@ def tuned_effects(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def model_comparison(train: DataFrame, hold: DataFrame, writer: session.TableWriter) -> DataFrame:
-    """Hold-out RMSE of the seven rating models, steps 1-7.
+def model_predictions(train: DataFrame, hold: DataFrame, writer: session.TableWriter) -> DataFrame:
+    """Hold-out rows with a prediction ``p1`` to ``p7`` by each model of ``MODELS``, fitted on ``train``.
 
-    Four fits cover the seven models: movie+user over the whole lambda grid
-    (lambda = 0 gives the movie and movie+user models), movie+user+year, user
-    alone and year alone.
+    Three fits cover them all: movie and user over the whole lambda grid, whose
+    tables at lambda 0 the three-key model takes over, user alone and year alone.
+    Without a best lambda, as for an empty hold-out, ``p7`` is null.
     """
     mu = fx.training_mean(train, "rating")
-    grid_fit = fx.fit_effects(train, "rating", ["movie_id", "user_id"], RATING_GRID, mu=mu, materialize=writer)
-
-    def first_keys(model: fx.EffectModel, n: int, i: int | None = None) -> fx.EffectModel:
-        lams = model.lambdas if i is None else [model.lambdas[i]]
-        tables = model.tables[:n]
-        if i is not None:
-            tables = [t.select(t.columns[0], "n", F.col(f"b{i}").alias("b0")) for t in tables]
-        return fx.EffectModel(mu=model.mu, keys=model.keys[:n], lambdas=lams, tables=tables)
-
-    zero = grid_fit.lambdas.index(0.0)
-    # The movie and user effects at lambda 0 are the first two tables of the three-key model.
-    year_fit = fx.fit_effects(train, "rating", ["movie_id", "user_id", "release_year"], [0.0], mu=mu,
-                              materialize=writer, fitted=first_keys(grid_fit, 2, zero).tables)
-    user_fit = fx.fit_effects(train, "rating", ["user_id"], [0.0], mu=mu, materialize=writer)
-    release_fit = fx.fit_effects(train, "rating", ["release_year"], [0.0], mu=mu, materialize=writer)
-
-    sweep = writer(fx.sweep_rmse(hold, "rating", grid_fit), "sweep")
-    best = fx.best_lambda(sweep).first()
-
-    def one(step: int, name: str, model: fx.EffectModel | None) -> DataFrame:
-        if model is None:
-            r = hold.agg(fx.rmse_expr(F.col("rating"), F.lit(mu)).alias("rmse"))
-        else:
-            r = fx.sweep_rmse(hold, "rating", model).select("rmse")
-        return r.select(F.lit(step).alias("step"), F.lit(name).alias("model"), "rmse")
-
-    parts = [
-        one(1, "mean", None),
-        one(2, "movie", first_keys(grid_fit, 1, zero)),
-        one(3, "user", user_fit),
-        one(4, "release_year", release_fit),
-        one(5, "movie+user", first_keys(grid_fit, 2, zero)),
-        one(6, "movie+user+release_year", year_fit),
-    ]
-    if best is not None:
-        parts.append(one(7, "regularized movie+user", first_keys(grid_fit, 2, grid_fit.lambdas.index(best["lam"]))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.col("step").cast("int"), "model", "rmse")
+    fit = lambda keys, lambdas, fitted=(): fx.fit_effects(train, "rating", keys, lambdas, mu=mu, materialize=writer, fitted=fitted)
+    movies, users = (grid_fit := fit(["movie_id", "user_id"], RATING_GRID)).tables
+    zero = f"b{RATING_GRID.index(0.0)}"
+    plain = [t.select(k, "n", F.col(zero).alias("b0")) for k, t in (("movie_id", movies), ("user_id", users))]
+    years = fit(["movie_id", "user_id", "release_year"], [0.0], plain).tables[2]
+    best = fx.best_lambda(writer(fx.sweep_rmse(hold, "rating", grid_fit), "sweep")).first()
+    tuned = F.col(f"b{RATING_GRID.index(best['lam'])}") if best else F.lit(None).cast("double")
+    scored = hold
+    for key, table, columns in (
+        ("movie_id", movies, {"movie": F.col(zero), "tuned_movie": tuned}),
+        ("user_id", users, {"user": F.col(zero), "tuned_user": tuned}),
+        ("release_year", years, {"year": F.col("b0")}),
+        ("user_id", fit(["user_id"], [0.0]).tables[0], {"only_user": F.col("b0")}),
+        ("release_year", fit(["release_year"], [0.0]).tables[0], {"only_year": F.col("b0")}),
+    ):
+        effects = table.select(F.col(key).alias("_key"), *(c.alias(n) for n, c in columns.items()))
+        scored = scored.join(effects, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    terms = [[], ["movie"], ["only_user"], ["only_year"], ["movie", "user"], ["movie", "user", "year"], ["tuned_movie", "tuned_user"]]
+    return scored.select(*hold.columns, *(sum(map(F.col, t), F.lit(mu)).alias(f"p{i}") for i, t in enumerate(terms, 1)))
+
+
+def model_comparison(train: DataFrame, hold: DataFrame, writer: session.TableWriter) -> DataFrame:
+    """Hold-out RMSE of the seven rating models, all scored in one pass; null where a prediction is missing."""
+    scored = model_predictions(train, hold, writer).agg(
+        *(fx.rmse_expr(F.col("rating"), F.col(f"p{i}")).alias(f"r{i}") for i in range(1, len(MODELS) + 1)))
+    return scored.select(F.inline(F.array(*(
+        F.struct(F.lit(i).alias("step"), F.lit(name).alias("model"), F.col(f"r{i}").alias("rmse")) for i, name in enumerate(MODELS, 1)))))
 
 
 def ratings_model_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -509,6 +497,40 @@ def ratings_model_comparison(spark: SparkSession, table_dir: str) -> DataFrame:
     return writer.table(model_comparison(train, hold, writer), "results")
 
 
+def rating_model_intervals(spark: SparkSession, table_dir: str) -> DataFrame:
+    """95% intervals of the hold-out RMSE difference of every two rating models, which tell gains from chance."""
+    session.prepare(spark)
+    writer = session.TableWriter(spark, "rating_model_intervals")
+    train, hold = _sides(spark, table_dir, writer, release_year=True)
+    scored = writer(model_predictions(train, hold, writer), "scored")
+    errors = {i: F.col("rating") - F.col(f"p{i}") for i in range(1, len(MODELS) + 1)}
+    return bootstrap.rmse_differences(scored, errors, RATING_FIELDS, SEED).select(
+        F.col("a").alias("step_a"), F.col("b").alias("step_b"), "diff", "lower", "upper")
+
+
+def learned_shrinkage(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Release-year, movie and user effects, each shrunken as much as the ratings say, without trying values."""
+    session.prepare(spark)
+    writer = session.TableWriter(spark, "learned_shrinkage")
+    train, hold = _sides(spark, table_dir, writer, release_year=True)
+    mu = fx.training_mean(train, "rating")
+    train, hold = (df.withColumn("left", F.col("rating") - F.lit(mu)) for df in (train, hold))
+    rows = []
+    for step, key in enumerate(["release_year", "movie_id", "user_id"], 1):
+        groups = writer(variance.group_sums(train, key, "left"), "groups")
+        effect, noise = variance.components(groups)
+        lam = noise / effect if effect else None
+        b = F.col("total") / (F.col("n") + F.lit(lam)) if effect else F.lit(0.0)
+        table = writer.table(groups.select(key, b.alias("b"), "n"), f"{EFFECT_NAMES[key]}_effects")
+        known = table.select(F.col(key).alias("_key"), "b")
+        train, hold = (
+            writer(df.join(known, F.col(key).eqNullSafe(F.col("_key")), "left").withColumn("left", F.col("left") - F.col("b"))
+                   .drop("_key", "b"), "residuals") for df in (train, hold))
+        rmse = hold.agg(fx.rmse_expr(F.col("left"), F.lit(0.0))).first()[0]
+        rows.append((step, EFFECT_NAMES[key], effect, noise, lam, rmse))
+    return spark.createDataFrame(rows, "step int, effect string, var_effect double, var_noise double, lam double, rmse double")
+
+
 def ratings_model_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """End to end: catalogue parse, seeded stratified hold-out, seven models, results table."""
     session.prepare(spark)

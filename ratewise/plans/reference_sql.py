@@ -519,6 +519,30 @@ UNION ALL SELECT 3, 'regularized three effects', rmse
           FROM (SELECT rmse FROM sweep WHERE rmse IS NOT NULL ORDER BY rmse, lam LIMIT 1)"""
 
 
+TIMED = f"""timed AS (
+  SELECT DISTINCT user_id, movie_id, rating, epoch_s FROM ratings WHERE rating IN {SCALE} AND epoch_s IS NOT NULL)"""
+
+EARLIER = "RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+RATING_HISTORY_FEATURES = f"""WITH {TIMED}
+SELECT *, count(*) OVER a AS all_n, avg(rating) OVER a AS all_mean, count(*) OVER m AS movie_n,
+       avg(rating) OVER m AS movie_mean, count(*) OVER u AS user_n, avg(rating) OVER u AS user_mean
+FROM timed
+WINDOW a AS (ORDER BY epoch_s {EARLIER}),
+       m AS (PARTITION BY movie_id ORDER BY epoch_s {EARLIER}),
+       u AS (PARTITION BY user_id ORDER BY epoch_s {EARLIER})"""
+
+RATING_SESSIONS = f"""WITH {TIMED},
+starts AS (
+  SELECT *, CASE WHEN epoch_s - lag(epoch_s) OVER (PARTITION BY user_id ORDER BY epoch_s) <= 1800 THEN 0 ELSE 1 END AS new
+  FROM timed),
+numbered AS (
+  SELECT *, CAST(sum(new) OVER (PARTITION BY user_id ORDER BY epoch_s) AS INTEGER) AS session FROM starts)
+SELECT user_id, session, make_timestamp(min(epoch_s) * 1000000) AS started_at,
+       make_timestamp(max(epoch_s) * 1000000) AS ended_at, count(*) AS n_ratings,
+       count(DISTINCT movie_id) AS n_movies, avg(rating) AS mean_rating
+FROM numbered GROUP BY user_id, session"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL over views named after the project tables."""
     return {
@@ -555,6 +579,8 @@ def reference_sql() -> dict[str, str]:
         "effect_drift": EFFECT_DRIFT,
         "user_genre_taste": USER_GENRE_TASTE,
         "rating_model_backtest": RATING_MODEL_BACKTEST,
+        "rating_history_features": RATING_HISTORY_FEATURES,
+        "rating_sessions": RATING_SESSIONS,
         "missing_check": MISSING_CHECK,
         "wide_to_long": WIDE_TO_LONG,
         "encode_fixed_levels": ENCODE_FIXED_LEVELS,

@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from ratewise.plans import audit, backtest, deliveries, ratings, taste, wine
+from ratewise.plans import audit, backtest, deliveries, histories, ratings, taste, wine
 from ratewise.plans.reference_sql import reference_sql
 from tests.compare import compare, duckdb_result, spark_result
 
-MODULES = [ratings, deliveries, audit, wine, taste, backtest]
+MODULES = [ratings, histories, deliveries, audit, wine, taste, backtest]
 JOBS = {name: getattr(m, name) for name in reference_sql() for m in MODULES if hasattr(m, name)}
 
 
