@@ -130,8 +130,9 @@ def find_copies(rows: DataFrame, writer: session.TableWriter, block_bytes: int =
 def drop_copies(docs: DataFrame, writer: session.TableWriter) -> DataFrame:
     """``docs`` with one row left of each group of equal texts, in its own columns."""
     rows = number_rows(docs, writer)
-    kept = find_copies(rows, writer).where("kept").select("row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    # Few rows are dropped. Stored first, they are small enough to send to the texts, which then stay in place.
+    dropped = store(find_copies(rows, writer).where("not kept").select("row"), writer, "dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def document_copies(spark: SparkSession, table_dir: str) -> DataFrame:

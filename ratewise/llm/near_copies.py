@@ -245,8 +245,9 @@ def find_near_copies(rows: DataFrame, writer: session.TableWriter, threshold: fl
 def drop_near_copies(docs: DataFrame, writer: session.TableWriter) -> DataFrame:
     """``docs`` with one document left of each class of alike texts, in its own columns."""
     rows = number_rows(docs, writer)
-    kept = find_near_copies(rows, writer).where("kept").select("row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    # Few rows are dropped. Stored first, they are small enough to send to the texts, which then stay in place.
+    dropped = store(find_near_copies(rows, writer).where("not kept").select("row"), writer, "dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def document_near_copies(spark: SparkSession, table_dir: str) -> DataFrame:
