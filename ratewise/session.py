@@ -82,6 +82,7 @@ class TableWriter:
     def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
         self.spark = spark
         self.folder = folder or run_folder(spark, job)
+        self._own = folder is None
         self._n = 0
 
     def path(self, name: str) -> str:
@@ -95,3 +96,12 @@ class TableWriter:
     def table(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
         """Write a named output table of the run and read it back."""
         return write_table(df, self.path(name), partition_by)
+
+    def discard(self, spark: SparkSession) -> None:
+        """Delete the tables written here, once nothing reads them any more.
+
+        Only a folder that this writer named itself is deleted; one given by the caller stays.
+        """
+        if self._own:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
