@@ -57,6 +57,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root}/ratewise-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_table(writer: TableWriter, name: str) -> str:
+    """Where a table that outlives its run is kept: under the setting ``spark.ratewise.tables``, else in the run's folder."""
+    folder = writer.spark.conf.get("spark.ratewise.tables", None)
+    return f"{folder.rstrip('/')}/{name}" if folder else writer.path(name)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet and return the table read back.
 
