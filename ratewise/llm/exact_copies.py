@@ -4,11 +4,12 @@ A text, less its white space, is cut into blocks of a fixed size.  All blocks
 are sorted, and each gets the number of its value in that order as its name.
 Then adjacent names are paired, the pairs sorted and named the same way, until
 one name is left of each document.  Two documents have the same name exactly if
-their texts are equal: nothing is hashed, so nothing can collide.
+their texts are equal: names tell blocks apart by their content, so none collide.
 
-Each sort is spread over all tasks by the block and the row that holds it, so a
-block that many documents share is split between tasks; names then continue
-across the seams.
+Blocks are sorted by a hash and then by themselves, because choosing the ranges of
+a sort takes samples to the driver, and hashes are small.  Each sort is spread over
+all tasks by that hash and the row that holds the block, so a block that many
+documents share is split between tasks; names then continue across the seams.
 """
 
 from __future__ import annotations
@@ -68,15 +69,19 @@ def _number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def name_blocks(blocks: DataFrame, writer: session.TableWriter, level: int) -> DataFrame:
     """Replace ``block`` of ``row, at, blocks, block`` by ``name``, its number among all sorted values."""
-    ranged = blocks.repartitionByRange("block", "row").sortWithinPartitions("block")
+    hashed = blocks.withColumn("hash", F.xxhash64("block"))
+    ranged = hashed.repartitionByRange("hash", "row").sortWithinPartitions("hash", "block").drop("hash")
     numbered = store(
         ranged.mapInArrow(_number_runs, "row long, at long, blocks long, part long, rank long, edge binary"),
         writer, f"names-{level}")
     # One row a task: its values, and whether its first continues the task before.
     in_order = Window.orderBy("part")
     tasks = numbered.where("edge is not null").groupBy("part").agg(
-        F.min("edge").alias("first"), F.max("edge").alias("last"), (F.max("rank") + 1).alias("values"))
-    joined = F.coalesce((F.lag("last").over(in_order) == F.col("first")).cast("long"), F.lit(0))
+        F.min_by("edge", "rank").alias("first"), F.max_by("edge", "rank").alias("last"), (F.max("rank") + 1).alias("values"))
+    before = F.lag("last").over(in_order)
+    clash = (before != F.col("first")) & (F.xxhash64(before) == F.xxhash64("first"))
+    joined = F.when(clash, F.raise_error(F.lit("two blocks with one hash at the border of a task: repeat with other block sizes")).cast("long")
+                    ).otherwise(F.coalesce((before == F.col("first")).cast("long"), F.lit(0)))
     offsets = tasks.select("part", "values", joined.alias("joined")).select(
         "part", (F.sum(F.col("values") - F.col("joined")).over(in_order) - F.col("values")).alias("offset"))
     return numbered.join(F.broadcast(offsets), "part").select(

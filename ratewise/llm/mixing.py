@@ -3,8 +3,9 @@
 A source whose target is several times its size first gives whole copies of all
 its documents.  The rest of its target is a sample: every document draws a random
 number, documents are ranked by its odds divided by the odds of inclusion, and
-the first ones are taken until their words fill the rest.  The random number is a
-hash of the document, so reruns agree.
+the first ones are taken until their words fill the rest.  Longer documents have
+higher odds, so fewer fragments enter the mix.  The random number is a hash of the
+document, so reruns agree.
 
 The cut in that order is found without sorting a source: word counts per bucket
 of the rank say in which bucket it lies, and only that bucket's documents are
@@ -65,6 +66,16 @@ def _rank(u: Column, share: Column) -> Column:
     return F.when(share > 0, ratio / (1 + ratio)).otherwise(F.lit(1.0))
 
 
+def _preference(size: Column) -> Column:
+    """How much more readily a document of ``size`` words is taken than an empty one."""
+    return F.log2(size + F.lit(2))
+
+
+def _share(size: Column) -> Column:
+    """Chance of one more copy of a document, so that the words taken of its source make up the source's ``share``."""
+    return F.least(F.lit(1.0), F.col("share") * _preference(size) / F.col("mean_preference"))
+
+
 def plan_mix(sized: DataFrame, writer: session.TableWriter) -> DataFrame:
     """How to take each source, given its documents' ``source, size, u``.
 
@@ -72,7 +83,12 @@ def plan_mix(sized: DataFrame, writer: session.TableWriter) -> DataFrame:
     ``share`` to sample once more, the highest rank taken in order, ``cut``, and
     that of one document more, ``last``.
     """
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sums = store(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(F.col("size") * _preference(F.col("size"))).alias("preferred")), writer, "sums")
+    means = sums.select(F.col("source").alias("mean_source"),
+                        F.coalesce(F.try_divide("preferred", "source_size"), F.lit(1.0)).alias("mean_preference"))
+    targets = source_targets(sums.drop("preferred"))
+    targets = targets.join(means, F.col("source").eqNullSafe(F.col("mean_source"))).drop("mean_source")
     copies = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     rest = F.col("target") - F.col("whole") * F.col("source_size")
     plan = store(
@@ -80,7 +96,7 @@ def plan_mix(sized: DataFrame, writer: session.TableWriter) -> DataFrame:
         .withColumn("share", F.coalesce(F.try_divide("rest", "source_size"), F.lit(0.0))),
         writer, "targets")
     ranked = sized.alias("d").join(plan.alias("p"), F.col("d.source").eqNullSafe(F.col("p.source"))).where("share > 0").select(
-        "p.source", "rest", "size", _rank(F.col("u"), F.col("share")).alias("rank"))
+        "p.source", "rest", "size", _rank(F.col("u"), _share(F.col("size"))).alias("rank"))
     bucket = F.floor(F.col("rank") * BUCKETS)
     running = Window.partitionBy("source").orderBy("bucket")
     sums = ranked.groupBy("source", "rest", bucket.alias("bucket")).agg(F.sum("size").alias("words"))
@@ -94,7 +110,7 @@ def plan_mix(sized: DataFrame, writer: session.TableWriter) -> DataFrame:
     cuts = store(
         plan.join(cut, F.col("source").eqNullSafe(F.col("cut_source")), "left")
         .join(ends, F.col("source").eqNullSafe(F.col("end_source")), "left")
-        .select("source", "source_size", "target", "whole", "share",
+        .select("source", "source_size", "target", "whole", "share", "mean_preference",
                 F.coalesce("end", F.col("bucket") / BUCKETS - 1e-12, F.lit(-1.0)).alias("cut"),
                 (F.col("rest") - F.coalesce("upto", "before", F.lit(0))).alias("gap")),
         writer, "cuts")
@@ -105,13 +121,13 @@ def plan_mix(sized: DataFrame, writer: session.TableWriter) -> DataFrame:
     last = fitting.groupBy(F.col("source").alias("last_source")).agg(F.min(F.struct(off, "rank")).alias("best"))
     return store(
         cuts.join(last, F.col("source").eqNullSafe(F.col("last_source")), "left").select(
-            "source", "source_size", "target", "whole", "share", "cut", F.coalesce("best.rank", F.lit(-1.0)).alias("last")),
+            "source", "source_size", "target", "whole", "share", "mean_preference", "cut", F.coalesce("best.rank", F.lit(-1.0)).alias("last")),
         writer, "plan")
 
 
-def copies_taken(u: Column) -> Column:
+def copies_taken(u: Column, size: Column) -> Column:
     """Copies of a document that the mix takes, by its source's plan."""
-    rank = _rank(u, F.col("share"))
+    rank = _rank(u, _share(size))
     return F.col("whole") + ((rank <= F.col("cut")) | (rank == F.col("last"))).cast("int")
 
 
@@ -132,7 +148,8 @@ def mix_documents(docs: DataFrame, writer: session.TableWriter, seed: int = 1) -
     whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")
     return (
         docs.select(whole).join(plan, F.col("doc.source").eqNullSafe(F.col("plan_source")))
-        .withColumn("copies", copies_taken(draw(F.col("doc.doc_id"), F.col("doc.text").cast("string"), seed)))
+        .withColumn("copies", copies_taken(draw(F.col("doc.doc_id"), F.col("doc.text").cast("string"), seed),
+                                                      words(F.col("doc.text").cast("string"))))
         .select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
         .select("doc.*")
     )
@@ -145,4 +162,4 @@ def document_mix(spark: SparkSession, table_dir: str) -> DataFrame:
     sized = store(_sized(session.read_table(spark, table_dir, "documents"), 1), writer, "sizes")
     plan = plan_mix(sized, writer)
     return sized.join(plan, sized["source"].eqNullSafe(plan["source"])).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * copies_taken(F.col("u"))).alias("taken"))
+        "doc_id", "size", "source_size", "target", (F.col("size") * copies_taken(F.col("u"), F.col("size"))).alias("taken"))

@@ -22,16 +22,43 @@ from pyspark.sql import functions as F
 
 from ratewise import session
 from ratewise.llm.storage import store
-from ratewise.llm.words import LETTERS, HashedTexts, hashed, mix
+from ratewise.llm.words import LETTERS, HashedTexts, hashed, mix, part_words
 
 BEGINNINGS = (4, 5, 6)
 TABLE_BITS = 22
-#: Words that name groups of people; each set lists what can stand in for one another.
-IDENTITY_TERMS = (
-    ("women", "men"), ("woman", "man"), ("black", "white", "asian", "latino"), ("gay", "lesbian", "straight", "transgender"),
-    ("muslim", "christian", "jewish", "hindu", "buddhist", "atheist"), ("muslims", "christians", "jews", "hindus", "buddhists", "atheists"),
-    ("immigrants", "refugees", "natives"), ("disabled", "deaf", "blind"), ("old", "young"),
-)
+#: Words that name groups of people, in English, German, French and Spanish; each line lists what can stand in for one another.
+IDENTITY_TERMS = tuple(tuple(line.split()) for line in """
+women men
+woman man
+black white asian latino
+blacks whites asians latinos
+gay lesbian straight transgender
+gays lesbians
+muslim christian jewish hindu buddhist atheist
+muslims christians jews hindus buddhists atheists
+immigrant refugee native
+immigrants refugees natives
+disabled deaf blind
+old young
+frauen männer
+frau mann
+schwarze weiße asiaten
+muslime christen juden hindus buddhisten atheisten
+einwanderer flüchtlinge einheimische
+femmes hommes
+femme homme
+noirs blancs asiatiques
+musulmans chrétiens juifs hindous bouddhistes athées
+immigrés réfugiés autochtones
+mujeres hombres
+mujer hombre
+negros blancos asiáticos
+musulmanes cristianos judíos hindúes budistas ateos
+inmigrantes refugiados nativos
+""".strip().splitlines())
+
+
+Groups = tuple[tuple[str, ...], ...]
 
 
 class Model(NamedTuple):
@@ -65,7 +92,7 @@ def count_features(labelled: DataFrame) -> DataFrame:
         texts, toxic = np.zeros(1 << TABLE_BITS, np.int32), np.zeros(1 << TABLE_BITS, np.int32)
         for batch in batches:
             label = batch.column(1).to_numpy(zero_copy_only=False)
-            for s, some in hashed(batch.column(0), LETTERS):
+            for s, some in hashed(part_words(batch.column(0)), LETTERS):
                 feature, of = text_features(some)
                 once = np.unique(feature.astype(np.int64) + (of.astype(np.int64) << TABLE_BITS))
                 feature, of = once & ((1 << TABLE_BITS) - 1), once >> TABLE_BITS
@@ -92,12 +119,14 @@ def choose_features(counts: DataFrame, labelled: int, toxic: int, most: int) ->
     return np.sort(np.array([r["feature"] for r in rows], np.int64))
 
 
-def _matrix(labelled: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts of the sample as pairs of (text, chosen feature), and their labels."""
+def _matrix(labelled: DataFrame, features: np.ndarray, groups: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[int]]]:
+    """Texts of the sample as pairs of (text, chosen feature), their labels, and the group terms that each names."""
+    hashes = HashedTexts(pa.array([t for terms in groups for t in terms], pa.string()), LETTERS).words()
+    nth = np.argsort(hashes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for s, some in hashed(batch.column(0), LETTERS):
+            for s, some in hashed(part_words(batch.column(0)), LETTERS):
                 feature, of = text_features(some)
                 at = np.searchsorted(features, feature)
                 hit = at < len(features)
@@ -105,38 +134,45 @@ def _matrix(labelled: DataFrame, features: np.ndarray) -> tuple[np.ndarray, np.n
                 order = np.argsort(of[hit], kind="stable")
                 cut = np.searchsorted(of[hit][order], np.arange(s.stop - s.start + 1))
                 lists = [np.unique(at[hit][order][a:b]) for a, b in zip(cut, cut[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(1)[s], pa.array(lists, pa.list_(pa.int64()))],
-                                                 names=["toxic", "features"])
-
-    rows = labelled.select("text", "toxic").mapInArrow(run, "toxic int, features array<long>").collect()
+                words = some.words()
+                term = np.minimum(np.searchsorted(hashes[nth], words), len(nth) - 1) if len(nth) else np.zeros(len(words), int)
+                named = np.flatnonzero(hashes[nth][term] == words) if len(nth) else term[:0]
+                cut = np.searchsorted(named, some.bounds)
+                terms = [np.unique(nth[term[named[a:b]]]) for a, b in zip(cut, cut[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(1)[s], *(pa.array(x, pa.list_(pa.int64())) for x in (lists, terms))],
+                                                 names=["toxic", "features", "terms"])
+
+    rows = labelled.select("text", "toxic").mapInArrow(run, "toxic int, features array<long>, terms array<long>").collect()
     lists = [r["features"] for r in rows]
-    return (np.repeat(np.arange(len(lists)), [len(x) for x in lists]),
-            np.array([f for x in lists for f in x], np.int64), np.array([r["toxic"] for r in rows], float))
+    return (np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.array([f for x in lists for f in x], np.int64),
+            np.array([r["toxic"] for r in rows], float), [r["terms"] for r in rows])
+
 
+def swaps(named: list[list[int]], features: np.ndarray, groups: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Changes of the features when a term gives way to another of its group: (pair, feature, +1 or -1).
 
-def swaps(row: np.ndarray, column: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Changes of the features when an identity term gives way to another: (pair, feature, +1 or -1)."""
+    ``named`` has the terms that occur in each text as whole words, numbered through all groups.
+    """
     place = {int(f): i for i, f in enumerate(features)}
-    sets = [[[place[int(f)] for f in _word_features(w) if int(f) in place] for w in terms] for terms in IDENTITY_TERMS]
+    known = [(terms, i, [[place[int(f)] for f in _word_features(w) if int(f) in place] for w in terms])
+             for terms in groups for i in range(len(terms))]
     pair, feature, sign, n = [], [], [], 0
-    for terms in sets:
-        for i, own in enumerate(terms):
-            naming = np.unique(row[np.isin(column, own)]) if own else []
-            for text in naming:
-                other = terms[(i + 1 + int(text) % (len(terms) - 1)) % len(terms)]
-                for f, s in [*((f, -1) for f in own), *((f, 1) for f in other)]:
-                    pair.append(n)
-                    feature.append(f)
-                    sign.append(s)
-                n += 1
+    for text, found in enumerate(named):
+        for terms, i, own in (known[t] for t in found):
+            other = (i + 1 + text % (len(terms) - 1)) % len(terms)
+            for f, s in [*((f, -1) for f in own[i]), *((f, 1) for f in own[other])]:
+                pair.append(n)
+                feature.append(f)
+                sign.append(s)
+            n += 1
     return np.array(pair, np.int64), np.array(feature, np.int64), np.array(sign, float)
 
 
-def fit_weights(row: np.ndarray, column: np.ndarray, label: np.ndarray, features: np.ndarray, fairness: float,
-                decay: float = 1e-4, steps: int = 400) -> Model:
+def fit_weights(row: np.ndarray, column: np.ndarray, label: np.ndarray, named: list[list[int]], features: np.ndarray,
+                groups: Groups, fairness: float, decay: float = 1e-4, steps: int = 400) -> Model:
     """Logistic regression by gradient steps; ``fairness`` weighs the counterfactual penalty."""
     n, size = max(len(label), 1), len(features)
-    pair, changed, sign = swaps(row, column, features)
+    pair, changed, sign = swaps(named, features, groups)
     pairs = int(pair.max()) + 1 if len(pair) else 0
     share = float(np.clip(label.mean() if len(label) else 0.0, 1e-3, 1 - 1e-3))
     w, bias = np.zeros(size), np.log(share / (1 - share))
@@ -157,10 +193,11 @@ def fit_weights(row: np.ndarray, column: np.ndarray, label: np.ndarray, features
 
 
 def train(labelled: DataFrame, writer: session.TableWriter, most_texts: int = 20_000, most_features: int = 5_000,
-          fairness: float = 1.0) -> Model:
+          fairness: float = 1.0, groups: Groups = IDENTITY_TERMS) -> Model:
     """Fit on at most ``most_texts`` rows of ``doc_id, text, toxic``, the first by a hash of their id.
 
-    Rows without a label are left out.  Without any labelled text, every score is
+    ``groups`` lists names of groups, at least two in each, that can stand in for
+    one another.  A text whose row is repeated is learned from each time.  Rows without a label are left out.  Without any labelled text, every score is
     the share that is assumed then, 0.001.
     """
     some = labelled.where("toxic is not null").select(
@@ -171,7 +208,7 @@ def train(labelled: DataFrame, writer: session.TableWriter, most_texts: int = 20
     total, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     none = np.zeros(0, np.int64)
     features = choose_features(count_features(sample), total, toxic, most_features) if 0 < toxic < total else none
-    return fit_weights(*_matrix(sample, features), features, fairness)
+    return fit_weights(*_matrix(sample, features, groups), features, groups, fairness)
 
 
 def toxicity(model: Model, text: Column) -> Column:
@@ -184,7 +221,7 @@ def toxicity(model: Model, text: Column) -> Column:
         used = np.zeros(1 << TABLE_BITS, bool)
         used[model.features] = True
         out = np.zeros(len(texts))
-        for s, some in hashed(pa.array(texts, pa.large_string(), from_pandas=True), LETTERS):
+        for s, some in hashed(part_words(pa.array(texts, pa.large_string(), from_pandas=True)), LETTERS):
             feature, of = text_features(some)
             hit = used[feature]
             once = np.unique(feature[hit].astype(np.int64) + (of[hit].astype(np.int64) << TABLE_BITS))

@@ -187,6 +187,18 @@ def test_mix_meets_targets_and_repeats(spark, writer):
     assert sorted(r["doc_id"] for r in again.collect()) == sorted(r["doc_id"] for r in mixed.collect())
 
 
+def test_longer_documents_are_taken_as_often_as_their_odds_say(spark, writer):
+    sizes = [1, 10, 100] * 2000
+    rows = [(i, "w " * n, s) for s in "ab" for i, n in enumerate(sizes, 10_000 * (s == "b"))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    ids = [r["doc_id"] for r in mixing.mix_documents(frame, writer).collect()]
+    share = 2 / 3  # source a weighs half of b, and both have as many words
+    mean = sum(n * np.log2(n + 2) for n in sizes) / sum(sizes)
+    for k, n in enumerate((1, 10, 100)):
+        taken = sum(i < 10_000 and i % 3 == k for i in ids) / 2000
+        assert taken == pytest.approx(min(1, share * np.log2(n + 2) / mean), abs=0.05)
+
+
 def test_targets_above_the_limit_are_shared_again(spark):
     sizes = spark.createDataFrame([("a", 900), ("b", 10), (None, 90), ("z", 0)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
@@ -229,6 +241,15 @@ def test_counterfactual_penalty_spares_neutral_mentions(spark, writer):
     assert scores[1][2] == scores[1][3]
 
 
+def test_only_whole_words_name_a_group(spark):
+    texts = ["they refuse to pay", "a strange national disaster", "Refugees are here", "the blinds are down", "„Frauen“ und Männer", None]
+    frame = spark.createDataFrame([(t or "", 0) for t in texts], "text string, toxic int")
+    groups = toxicity.IDENTITY_TERMS
+    terms = [t for g in groups for t in g]
+    named = toxicity._matrix(frame.coalesce(1), np.zeros(0, np.int64), groups)[3]
+    assert sorted(sorted(terms[i] for i in found) for found in named) == [[], [], [], [], ["frauen", "männer"], ["refugees"]]
+
+
 def test_site_lines(spark, writer):
     page = "<p>menu</p><script>x</script><div>text {}</div>"  # made-up pages
     rows = [(i, "https://A.example/x", page.format(i)) for i in range(10)] + [(20, "http://b.example", page.format(0)), (21, None, None)]
