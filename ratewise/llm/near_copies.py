@@ -1,10 +1,10 @@
 """N-gram Jaccard join: texts whose sets of word shingles are at least 80% alike.
 
-Candidates come from a MinHash LSH forest.  Each tree orders documents by a
-signature of several MinHash values; documents with a common prefix meet.  The
-longer the prefix the fewer meet, so prefixes are shortened from the full length
-until the trees together reach the target recall at the threshold.  Pairs that
-meet are then verified on their full shingle sets.
+Candidates come from MinHash signatures in several trees: documents with a common
+prefix in one tree meet.  The prefix is the longest that lets the trees together
+reach the target recall at the threshold.  It is the same for all documents, so a
+tree is searched by grouping equal prefixes.  Pairs that meet are then verified on
+their full shingle sets.
 
 Equal sets are one member of the forest, however many documents share them.  A
 prefix with many members is dealt out in cells of two bounded parts each, which
