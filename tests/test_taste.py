@@ -45,7 +45,9 @@ def test_recommended_movies_are_unseen_catalogued_and_ranked(spark, tables):
     assert got.groupby("user_id").size().to_dict() == {u: n for u, n in want.items() if n}
 
 
-def test_best_unseen_matches_brute_force(spark):
+@pytest.mark.parametrize("block", [5000, 4])
+def test_best_unseen_matches_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(taste, "MOVIES_A_BLOCK", block)
     rng = np.random.default_rng(5)
     people, titles = rng.normal(size=(7, 3)), rng.normal(size=(30, 3))
     users = spark.createDataFrame([(u, people[u].tolist(), [u, u + 1]) for u in range(7)], "user_id long, taste array<double>, seen array<long>")
