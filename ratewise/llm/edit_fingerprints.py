@@ -83,6 +83,7 @@ def fingerprint(texts: list[str]) -> np.ndarray:
         return np.zeros((0, BITS // 64), np.int64)
     order = np.argsort([-len(t) for t in texts], kind="stable")
     codes, at = _classes([texts[i] for i in order])
+    ends = np.append(at[1:], len(codes))  # each text with the 0 after it
     length, written, width, block = np.zeros(len(texts), np.int64), [], len(texts), 0
     while width > FEW:
         seen, now = np.empty((STEPS, width), np.uint8), at[:width]
@@ -94,8 +95,8 @@ def fingerprint(texts: list[str]) -> np.ndarray:
         going = np.flatnonzero(codes[now])
         width, block = int(going[-1]) + 1 if len(going) else 0, block + 1
     rest = []
-    for start in at[:width].tolist():
-        walk, text, here, k = bytearray(), codes[start : start + int(np.argmin(codes[start:] != 0)) + 1].tobytes(), 0, block
+    for start, end in zip(at[:width], ends):
+        walk, text, here, k = bytearray(), codes[start:end].tobytes(), 0, block
         while text[here]:
             for moves in _moves(k)[1]:
                 c = text[here]

@@ -170,8 +170,9 @@ def build_trie(turns: DataFrame, writer: session.TableWriter, conversations: Dat
 
     @F.pandas_udf("boolean")
     def maybe_shared(a: pd.Series, b: pd.Series) -> pd.Series:
-        seen = [bits.value[c >> np.uint64(3)] >> (np.uint64(7) - c % np.uint64(8)).astype(np.uint8) & 1 for c in _cells(a.to_numpy(), b.to_numpy(), width)]
-        return pd.Series(np.logical_and.reduce(seen))
+        cells = _cells(a.to_numpy(), b.to_numpy(), width)
+        return pd.Series(np.logical_and.reduce(
+            [bits.value[c >> np.uint64(3)] >> (np.uint64(7) - c % np.uint64(8)).astype(np.uint8) & 1 for c in cells]))
 
     steps = store(steps.withColumn("shared", maybe_shared("a", "b")), writer, "screened")
     zero = F.lit(0).cast("long")

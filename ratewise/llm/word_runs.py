@@ -16,7 +16,6 @@ distances between equal words, so only those pass through the automaton.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
