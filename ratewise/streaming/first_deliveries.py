@@ -1,60 +1,31 @@
 """Delivered ratings without resends, by a stateful stream.
 
-What was accepted before is held in Spark's state store, by user, so a batch looks
-up its own ratings there and never reads the accepted ones again.  State, source
-progress and file sink share one checkpoint: after a stop or a lost executor a
-batch is repeated as a whole, and each rating lands once.
+What was accepted before is held in Spark's state store, so a batch looks up its
+own ratings there and never reads the accepted ones again.  State, source progress
+and file sink share one checkpoint: after a stop or a lost executor a batch is
+repeated as a whole, and each rating lands once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ratewise.sources.delimited import RATING_FIELDS, parse_rating_lines
 from ratewise.streaming.deliveries import delivery_stream
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 OUTPUT = "line_id bigint, user_id bigint, movie_id bigint, rating double, epoch_s bigint"
 
 
-class FirstDeliveries(StatefulProcessor):
-    """Lets the first line of each rating through; within a batch that is the one received first."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "movie_id bigint, rating double, epoch_s bigint", "line_id bigint")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        lines = pd.concat(rows).sort_values(["received_at", "line_id"]).drop_duplicates(RATING_FIELDS)
-        new = []
-        for line in lines.itertuples(index=False):
-            rated = (int(line.movie_id), float(line.rating), int(line.epoch_s))
-            new.append(not self.seen.containsKey(rated))
-            if new[-1]:
-                self.seen.updateValue(rated, (int(line.line_id),))
-        yield lines.loc[new, ["line_id", *RATING_FIELDS]]
-
-    def close(self) -> None:
-        pass
-
-
 def run_available(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> None:
-    """Append the new ratings of every file that has arrived to ``out_dir``, then stop."""
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
-    try:
-        valid = parse_rating_lines(delivery_stream(spark, source_dir)).where("valid").select("line_id", "received_at", *RATING_FIELDS)
-        first = valid.groupBy("user_id").transformWithStateInPandas(
-            statefulProcessor=FirstDeliveries(), outputStructType=OUTPUT, outputMode="Append", timeMode="None")
-        query = first.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint_dir).trigger(
-            availableNow=True).start()
-        query.awaitTermination()
-    finally:
-        spark.conf.set(PROVIDER, before)
+    """Append the new ratings of every file that has arrived to ``out_dir``, then stop.
+
+    A rating keeps the ``line_id`` of a line in the first batch that holds it;
+    where that batch holds several, any of them.
+    """
+    valid = parse_rating_lines(delivery_stream(spark, source_dir)).where("valid").select("line_id", *RATING_FIELDS)
+    query = valid.dropDuplicates(RATING_FIELDS).writeStream.format("parquet").option("path", out_dir).option(
+        "checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def first_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
