@@ -146,10 +146,12 @@ def mix_documents(docs: DataFrame, writer: session.TableWriter, seed: int = 1) -
     """
     plan = plan_mix(store(_sized(docs, seed), writer, "sizes"), writer).withColumnRenamed("source", "plan_source")
     whole = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc")
+    text = docs["text"].cast("string")
+    # Words are counted and numbers drawn before the join, so that happens once for each text.
     return (
-        docs.select(whole).join(plan, F.col("doc.source").eqNullSafe(F.col("plan_source")))
-        .withColumn("copies", copies_taken(draw(F.col("doc.doc_id"), F.col("doc.text").cast("string"), seed),
-                                                      words(F.col("doc.text").cast("string"))))
+        docs.select(whole, words(text).alias("words"), draw(docs["doc_id"], text, seed).alias("u"))
+        .join(plan, F.col("doc.source").eqNullSafe(F.col("plan_source")))
+        .withColumn("copies", copies_taken(F.col("u"), F.col("words")))
         .select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
         .select("doc.*")
     )
