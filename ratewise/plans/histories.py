@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise import session
-from ratewise.operators.history import earlier_totals
+from ratewise.functions.columns import on_rating_scale
+from ratewise.operators.history import earlier_counts_and_means, earlier_totals, in_time_slices
 from ratewise.operators.segments import cheapest_segments
 from ratewise.plans.ratings import ratings_table, valid_ratings
 from ratewise.sources.delimited import RATING_FIELDS
@@ -21,21 +22,18 @@ def timed_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     return valid_ratings(ratings_table(spark, table_dir)).where("epoch_s is not null")
 
 
-def history_features(rows: DataFrame) -> DataFrame:
-    """Count and mean of all ratings before each row, of those of its movie and of those of its user."""
-    one = rows.withColumn("_one", F.lit(1).cast("long"))
-    for name, keys in (("all", []), ("movie", ["movie_id"]), ("user", ["user_id"])):
-        one = earlier_totals(one, keys, "epoch_s", {f"{name}_n": ("_one", "sum"), f"{name}_mean": ("rating", "sum")})
-        one = one.withColumns({f"{name}_mean": F.col(f"{name}_mean") / F.col(f"{name}_n"),
-                               f"{name}_n": F.coalesce(f"{name}_n", F.lit(0).cast("long"))})
-    return one.drop("_one")
-
-
 def rating_history_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every rating with what was known just before it, as features that do not leak the future."""
     session.prepare(spark)
-    return history_features(timed_ratings(spark, table_dir)).select(
-        *RATING_FIELDS, *(f"{k}_{c}" for k in ("all", "movie", "user") for c in ("n", "mean")))
+    return history_features(ratings_table(spark, table_dir))
+
+
+def history_features(ratings: DataFrame) -> DataFrame:
+    """Count and mean of all valid ratings before each one, of those of its movie and of those of its user."""
+    sliced = in_time_slices(ratings.select(*RATING_FIELDS).where(on_rating_scale("rating") & F.col("epoch_s").isNotNull()), "epoch_s")
+    groups = {"all": None, "movie": "movie_id", "user": "user_id"}
+    return earlier_counts_and_means(sliced.distinct(), groups, "epoch_s", "rating").select(
+        *RATING_FIELDS, *(f"{k}_{c}" for k in groups for c in ("n", "mean")))
 
 
 def sittings(rows: DataFrame, gap: int = SESSION_GAP) -> DataFrame:

@@ -49,6 +49,30 @@ def test_totals_continue_over_spans_and_null_keys(spark):
         assert (r.s, r.m) == ((sum(before), max(before)) if before else (None, None))
 
 
+def shuffles(df):
+    """How often the executed plan moves rows between tasks, reused exchanges counted once."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [line for line in plan.splitlines() if " Exchange " in line]
+
+
+def test_history_features_see_only_earlier_ratings(spark):
+    rng = np.random.default_rng(4)
+    rows = {(int(u), int(m), float(r) / 2, int(t)) for u, m, r, t in zip(*(rng.integers(1, n, 300) for n in (6, 9, 11, 90)))}
+    df = spark.createDataFrame([*rows, *list(rows)[:20], (1, 1, 7.0, 5), (1, 1, 3.0, None)], "user_id long, movie_id long, rating double, epoch_s long")
+    result = histories.history_features(df)
+    got = [tuple(r) for r in result.collect()]
+    assert {r[:4] for r in got} == rows and len(got) == len(rows)
+    for user, movie, _, time, *found in got:
+        earlier = [r for r in rows if r[3] < time]
+        want = []
+        for own in (earlier, [r for r in earlier if r[1] == movie], [r for r in earlier if r[0] == user]):
+            want += [len(own), pytest.approx(np.mean([r[2] for r in own])) if own else None]
+        assert found == want
+    # All ratings move once; besides them only totals do.
+    assert not [line for line in shuffles(result) if "hashpartitioning(user_id" in line or "hashpartitioning(slice" in line]
+
+
 def test_intervals_agree_with_plain_resampling(spark):
     rng = np.random.default_rng(5)
     errors = rng.normal(0, 1, (3000, 3)) * [1.0, 1.02, 1.3] + rng.normal(0, 0.5, (3000, 1))
