@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise import session
 from ratewise.functions.columns import on_rating_scale
-from ratewise.operators.history import earlier_counts_and_means, earlier_totals, in_time_slices
+from ratewise.operators.history import earlier_counts_and_means, in_time_slices
 from ratewise.operators.segments import cheapest_segments
 from ratewise.plans.ratings import ratings_table, valid_ratings
 from ratewise.sources.delimited import RATING_FIELDS
@@ -38,11 +38,11 @@ def history_features(ratings: DataFrame) -> DataFrame:
 
 def sittings(rows: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Ratings grouped into sittings: a user's next one starts after more than ``gap`` seconds without a rating."""
-    times = rows.groupBy("user_id", "epoch_s").agg(F.count(F.lit(1)).alias("n"))
-    seen = earlier_totals(times, ["user_id"], "epoch_s", {"previous": ("epoch_s", "max")})
-    starts = seen.select("user_id", "epoch_s", F.coalesce(F.col("epoch_s") - F.col("previous") > gap, F.lit(True)).cast("int").alias("new"))
-    numbered = earlier_totals(starts, ["user_id"], "epoch_s", {"session": ("new", "sum")}, own=True).drop("new")
-    return rows.join(numbered, ["user_id", "epoch_s"]).groupBy("user_id", F.col("session").cast("int").alias("session")).agg(
+    course = Window.partitionBy("user_id").orderBy("epoch_s")
+    starts = F.coalesce(F.col("epoch_s") - F.lag("epoch_s").over(course) > gap, F.lit(True)).cast("int")
+    # Ratings of the same second are counted together, so they share a sitting.
+    numbered = rows.withColumn("new", starts).withColumn("session", F.sum("new").over(course).cast("int"))
+    return numbered.groupBy("user_id", "session").agg(
         F.timestamp_seconds(F.min("epoch_s")).alias("started_at"), F.timestamp_seconds(F.max("epoch_s")).alias("ended_at"),
         F.count(F.lit(1)).alias("n_ratings"), F.countDistinct("movie_id").alias("n_movies"), F.avg("rating").alias("mean_rating"))
 
@@ -50,7 +50,9 @@ def sittings(rows: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 def rating_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     """Each user's sittings, which tell ratings entered in bulk from those given one at a time."""
     session.prepare(spark)
-    return sittings(timed_ratings(spark, table_dir))
+    # Dealt by user once, the ratings stay in place for every later step.
+    by_user = ratings_table(spark, table_dir).repartition("user_id")
+    return sittings(valid_ratings(by_user).where("epoch_s is not null"))
 
 
 def _movie_segments(months: pd.DataFrame) -> pd.DataFrame:

@@ -73,6 +73,14 @@ def test_history_features_see_only_earlier_ratings(spark):
     assert not [line for line in shuffles(result) if "hashpartitioning(user_id" in line or "hashpartitioning(slice" in line]
 
 
+def test_sittings_move_the_ratings_once(spark, tmp_path):
+    rows = [(1, m, 3.0, t) for m, t in enumerate([0, 1800, 1800, 3601, 3600, 9000])] + [(2, 1, 4.0, 5), (2, 1, 4.0, 5)]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating double, epoch_s long").write.parquet(f"{tmp_path}/ratings.parquet")
+    result = histories.rating_sessions(spark, str(tmp_path))
+    assert sorted((r.user_id, r.session, r.n_ratings, r.n_movies) for r in result.collect()) == [(1, 1, 5, 5), (1, 2, 1, 1), (2, 1, 1, 1)]
+    assert len(shuffles(result)) == 1
+
+
 def test_intervals_agree_with_plain_resampling(spark):
     rng = np.random.default_rng(5)
     errors = rng.normal(0, 1, (3000, 3)) * [1.0, 1.02, 1.3] + rng.normal(0, 0.5, (3000, 1))
