@@ -10,7 +10,7 @@ distinct-value tables small whatever the row count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,20 +49,23 @@ def _ranked(counts: DataFrame, v: str, r: str) -> DataFrame:
     return marg.select("pos_a", "pos_b", v, (F.sum("_m").over(w) - (F.col("_m") - 1) / 2.0).alias(r))
 
 
-def spearman(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def spearman(df: DataFrame, columns: Sequence[str],
+             materialize: Callable[[DataFrame, str], DataFrame] = lambda table, name: table) -> DataFrame:
     """Spearman rho and pair count for every ordered pair of ``columns`` (diagonal included).
 
     Each pair uses the rows where both values are present; rho is null for a
-    constant column or fewer than two rows.
+    constant column or fewer than two rows.  ``materialize`` can store the counts
+    of value pairs, which ranks and moments read several times.
     """
     columns = list(columns)
-    counts = _pair_rows(df, columns).groupBy("pos_a", "pos_b", "va", "vb").agg(F.count(F.lit(1)).alias("c"))
+    df = materialize(df.select(*columns), "rows")
+    counts = materialize(
+        _pair_rows(df, columns).groupBy("pos_a", "pos_b", "va", "vb").agg(F.count(F.lit(1)).alias("c")), "pair_counts")
     ranked = counts.join(_ranked(counts, "va", "ra"), ["pos_a", "pos_b", "va"]).join(
         _ranked(counts, "vb", "rb"), ["pos_a", "pos_b", "vb"]
     )
-    n = F.sum("c")
-    off = ranked.groupBy("pos_a", "pos_b").agg(n.alias("n"), F.sum(F.col("c") * F.col("ra")).alias("_sa"))
-    centred = ranked.join(off, ["pos_a", "pos_b"]).withColumn("_m", (F.col("n") + 1) / 2.0)
+    sizes = counts.groupBy("pos_a", "pos_b").agg(F.sum("c").alias("n"))
+    centred = ranked.join(F.broadcast(sizes), ["pos_a", "pos_b"]).withColumn("_m", (F.col("n") + 1) / 2.0)
     da = F.col("ra") - F.col("_m")
     db = F.col("rb") - F.col("_m")
     moments = centred.groupBy("pos_a", "pos_b").agg(

@@ -170,3 +170,14 @@ def test_p_value_matches_series(spark, rho, n):
     p = df.select(correlation.t_test_p(F.col("rho"), F.col("n"), F.lit(False))).first()[0]
     t = rho * math.sqrt((n - 2) / (1 - rho * rho))
     assert math.isclose(p, _t_two_sided(t, n - 2), rel_tol=1e-9)
+
+
+def test_rank_correlation_counts_value_pairs_once(spark, tmp_path):
+    def store(table, name):
+        table.write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, 1.0), (3.0, 5.0), (4.0, 4.0)], "a double, b double")
+    stored = correlation.spearman(df, ["a", "b"], store)
+    assert "Generate explode" not in stored._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, correlation.spearman(df, ["a", "b"]).collect()))
