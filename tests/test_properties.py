@@ -26,6 +26,18 @@ def test_stratified_counts_are_exact(valid):
         assert r["k"] == math.ceil(r["n"] * 0.1 - 1e-9)
 
 
+def test_selection_takes_the_first_ranks_without_sorting_all_rows(spark, capsys):
+    rows = [(i % 7, i % 5 / 2, None if i % 3 == 0 else i // 2) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k int, label double, t long").distinct()
+    chosen = split.stratified_select(df, "label", 0.3, 4, ["k", "label", "t"])
+    ranked = split.stratified_rank(df, "label", 4, ["k", "label", "t"])
+    wanted = ranked.where(F.col("rank") <= split.ceil_share(F.col("n_stratum"), 0.3)).select("k", "label", "t", "stratum")
+    got = chosen.where("selected").drop("selected")
+    assert got.count() == wanted.count() > 100 and got.exceptAll(wanted).count() == 0
+    chosen.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_selection_ignores_partitioning_and_order(valid):
     a = split.stratified_select(valid, "rating", 0.1, 1, rp.RATING_FIELDS).where("selected")
     b = split.stratified_select(valid.repartition(3).orderBy(F.rand(7)), "rating", 0.1, 1, rp.RATING_FIELDS).where("selected")

@@ -52,6 +52,13 @@ def test_sequential_shrunken_effects(tiny_ratings, lam, movies, users, preds, rm
     assert math.isclose(sweep["rmse"], rmse, abs_tol=1e-6)
 
 
+def test_first_key_is_kept_as_sums_whatever_the_grid(tiny_ratings):
+    stored = []
+    keep = lambda table, name: stored.append(table.columns) or table
+    effects.fit_effects(tiny_ratings[0], "rating", ["movie", "user"], effects.grid(0, 10, 0.25), materialize=keep)
+    assert stored[0] == ["movie", "n", "total"] and len(stored[1]) == 43
+
+
 def test_grid_fit_equals_separate_fits(tiny_ratings):
     train, hold = tiny_ratings
     both = effects.sweep_rmse(hold, "rating", effects.fit_effects(train, "rating", ["movie", "user"], [0.0, 2.0]))
