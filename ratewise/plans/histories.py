@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from ratewise import session
 from ratewise.functions.columns import on_rating_scale
 from ratewise.operators.history import earlier_counts_and_means, in_time_slices
-from ratewise.operators.segments import cheapest_segments
+from ratewise.operators.segments import cheapest_divisions
 from ratewise.plans.ratings import ratings_table, valid_ratings
 from ratewise.sources.delimited import RATING_FIELDS
 
@@ -55,31 +57,38 @@ def rating_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
     return sittings(valid_ratings(by_user).where("epoch_s is not null"))
 
 
-def _movie_segments(months: pd.DataFrame) -> pd.DataFrame:
-    months = months.sort_values("month").reset_index(drop=True)
-    n, total, squares = (months[c].to_numpy(float) for c in ("n", "s", "q"))
-    count = n.sum()
-    variance = max(0.0, (squares.sum() - total.sum() ** 2 / count) / (count - 1)) if count > 1 else 0.0
-    starts = cheapest_segments(n, total, squares, 2 * variance * math.log(count))
-    part = pd.Series(0, index=months.index)
-    part[starts] = 1
-    grouped = months.groupby(part.cumsum())
-    sums = grouped[["n", "s"]].sum()
-    return pd.DataFrame({
-        "movie_id": months["movie_id"].iloc[0], "segment": sums.index, "first_month": grouped["month"].first(),
-        "last_month": grouped["month"].last(), "n_ratings": sums["n"], "mean_rating": sums["s"] / sums["n"]})
-
-
-def mean_shifts(rows: DataFrame) -> DataFrame:
-    """Segments of months in which each movie's mean rating stayed at one level."""
-    month = F.trunc(F.to_date(F.timestamp_seconds("epoch_s")), "month").alias("month")
-    months = rows.groupBy("movie_id", month).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"), F.sum(F.col("rating") * F.col("rating")).alias("q"))
-    return months.groupBy("movie_id").applyInPandas(
-        _movie_segments, "movie_id long, segment int, first_month date, last_month date, n_ratings long, mean_rating double")
+def _segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for movies in batches:
+        series = [tuple(map(np.asarray, s)) for s in zip(movies["n"], movies["s"], movies["q"])]
+        prices = np.zeros(len(series))
+        for i, (n, total, squares) in enumerate(series):
+            count = n.sum()
+            variance = max(0.0, (squares.sum() - total.sum() ** 2 / count) / (count - 1)) if count > 1 else 0.0
+            prices[i] = 2 * variance * math.log(count)
+        parts = []
+        for movie, month, (n, total, _), starts in zip(movies["movie_id"], movies["month"], series, cheapest_divisions(series, prices)):
+            count, last = np.add.reduceat(n, starts), np.array([*starts[1:], len(n)]) - 1
+            parts.append((np.full(len(starts), movie), np.arange(1, len(starts) + 1), month[starts], month[last], count.astype(int),
+                          np.add.reduceat(total, starts) / count))
+        if parts:
+            yield pd.DataFrame(dict(zip(("movie_id", "segment", "first", "last", "n_ratings", "mean_rating"), map(np.concatenate, zip(*parts)))))
+
+
+def mean_shifts(ratings: DataFrame) -> DataFrame:
+    """Segments of months in which each movie's mean rating stayed at one level; identical rows count once."""
+    month = F.unix_date(F.trunc(F.to_date(F.timestamp_seconds("epoch_s")), "month"))
+    # Dealt by movie and month once, the ratings stay in place until they are added up.
+    rows = ratings.withColumn("month", month).repartition("movie_id", "month").distinct()
+    months = rows.groupBy("movie_id", "month").agg(
+        F.count(F.lit(1)).cast("double").alias("n"), F.sum("rating").alias("s"), F.sum(F.col("rating") * F.col("rating")).alias("q"))
+    course = months.groupBy("movie_id").agg(F.array_sort(F.collect_list(F.struct("month", "n", "s", "q"))).alias("m"))
+    found = course.select("movie_id", "m.month", "m.n", "m.s", "m.q").mapInPandas(
+        _segments, "movie_id long, segment int, first int, last int, n_ratings long, mean_rating double")
+    return found.select("movie_id", "segment", F.date_from_unix_date("first").alias("first_month"),
+                        F.date_from_unix_date("last").alias("last_month"), "n_ratings", "mean_rating")
 
 
 def movie_rating_shifts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per movie, the months between lasting shifts of its mean rating, and its level there."""
     session.prepare(spark)
-    return mean_shifts(timed_ratings(spark, table_dir))
+    return mean_shifts(ratings_table(spark, table_dir).select(*RATING_FIELDS).where(on_rating_scale("rating") & F.col("epoch_s").isNotNull()))

@@ -30,6 +30,18 @@ def test_segments_cost_least_of_all_divisions(seed):
     assert segments.cheapest_segments(*sums, price) == [0, *best[2]]
 
 
+def test_many_series_are_divided_as_each_alone():
+    rng = np.random.default_rng(5)
+    series = []
+    for length in rng.integers(1, 40, 300):
+        months = [rng.integers(1, 11, rng.integers(1, 4)) / 2 + (i > length / 2) for i in range(length)]
+        series.append(tuple(np.array([f(m) for m in months], float) for f in (len, np.sum, lambda m: (m**2).sum())))
+    prices = rng.random(300) * 8 * (rng.random(300) > 0.1)
+    got = segments.cheapest_divisions(series, prices)
+    assert got == [segments.cheapest_segments(*s, p) for s, p in zip(series, prices)]
+    assert max(map(len, got)) > 3
+
+
 def test_shifts_of_single_constant_and_changing_movies(spark):
     rows = [(1, 3.0, 0)] + [(2, 4.0, i * MONTH) for i in range(5)]
     rows += [(3, (2.0 if i < 12 else 4.5) + 0.5 * (k % 2), i * MONTH + k) for i in range(24) for k in range(10)]
