@@ -20,10 +20,6 @@ from ratewise.sources.delimited import RATING_FIELDS
 SESSION_GAP = 1800
 
 
-def timed_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    return valid_ratings(ratings_table(spark, table_dir)).where("epoch_s is not null")
-
-
 def rating_history_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every rating with what was known just before it, as features that do not leak the future."""
     session.prepare(spark)
