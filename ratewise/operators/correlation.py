@@ -1,22 +1,29 @@
 """Midranks and Spearman rank correlation over pairwise-complete rows.
 
-Rows are never paired with each other.  Each row emits, per column pair with
-both values present, its value pair; these are counted per distinct pair of
-values (combined map-side).  Midranks per pair and column come from running
-sums over the distinct values, and the correlation of midranks is a weighted
-sum over the distinct value pairs.  Columns with fixed precision keep the
-distinct-value tables small whatever the row count.
+Rows are never paired with each other.  Per column pair, the rows with both
+values present are counted by their distinct pairs of values: first among many
+rows of a task at once, then over all tasks.  Midranks per pair and column come
+from running sums over the distinct values, and the correlation of midranks is a
+weighted sum over the distinct value pairs.  Columns with fixed precision keep
+the distinct-value tables small whatever the row count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.columns import present
 
+#: Rows of a task whose pairs of values are counted together.
+COUNTED_TOGETHER = 1 << 19
+PAIR_SCHEMA = "pos_a int, pos_b int, va double, vb double, c long"
+
 
 def midranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column and distinct present value: count ``n`` and ``midrank`` (ties share the mean position)."""
@@ -29,18 +36,56 @@ def midranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("midrank", F.sum("n").over(w) - (F.col("n") - 1) / 2.0)
 
 
-def _pair_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    pairs = []
-    for i, a in enumerate(columns):
-        for j in range(i + 1, len(columns)):
-            b = columns[j]
-            pairs.append(
-                F.when(present(a) & present(b), F.struct(
-                    F.lit(i + 1).alias("pos_a"), F.lit(j + 1).alias("pos_b"),
-                    F.col(a).cast("double").alias("va"), F.col(b).cast("double").alias("vb"),
-                ))
-            )
-    return df.select(F.explode(F.filter(F.array(*pairs), lambda s: s.isNotNull())).alias("p")).select("p.*")
+def value_pairs(columns: Sequence[np.ndarray]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For every two of ``columns`` (positions from 1): the distinct pairs of values, and how many rows have each.
+
+    Rows where either value is NaN are left out.
+    """
+    coded = []
+    for values in columns:
+        known = ~np.isnan(values)
+        distinct, code = np.unique(values[known] + 0.0, return_inverse=True)  # -0.0 becomes 0.0
+        place = np.full(len(values), len(distinct))  # the last code stands for NaN
+        place[known] = code
+        coded.append((distinct, place))
+    for (i, (left, a)), (j, (right, b)) in combinations(enumerate(coded, 1), 2):
+        width = len(right) + 1
+        pair = a * width + b
+        if (len(left) + 1) * width <= 4 * len(pair):
+            count = np.bincount(pair)
+            pair = np.flatnonzero(count)
+            count = count[pair]
+        else:
+            pair, count = np.unique(pair, return_counts=True)
+        a_code, b_code = np.divmod(pair, width)
+        both = (a_code < len(left)) & (b_code < len(right))
+        yield i, j, left[a_code[both]], right[b_code[both]], count[both]
+
+
+def _pair_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column pair and distinct pair of present values: the number ``c`` of rows."""
+
+    def count(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(rows)
+        for i, j, va, vb, c in value_pairs([column.to_numpy() for column in table.columns]):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(c), i), pa.int32()), pa.array(np.full(len(c), j), pa.int32()),
+                 pa.array(va), pa.array(vb), pa.array(c, pa.int64())], names=["pos_a", "pos_b", "va", "vb", "c"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.num_rows
+            if size >= COUNTED_TOGETHER:
+                yield from count(held)
+                held, size = [], 0
+        if size:
+            yield from count(held)
+
+    # A missing value travels as NaN.
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(f"v{i}") for i, c in enumerate(columns)]
+    return df.select(*numbers).mapInArrow(run, PAIR_SCHEMA).groupBy("pos_a", "pos_b", "va", "vb").agg(F.sum("c").alias("c"))
 
 
 def _ranked(counts: DataFrame, v: str, r: str) -> DataFrame:
@@ -59,8 +104,7 @@ def spearman(df: DataFrame, columns: Sequence[str],
     """
     columns = list(columns)
     df = materialize(df.select(*columns), "rows")
-    counts = materialize(
-        _pair_rows(df, columns).groupBy("pos_a", "pos_b", "va", "vb").agg(F.count(F.lit(1)).alias("c")), "pair_counts")
+    counts = materialize(_pair_counts(df, columns), "pair_counts")
     ranked = counts.join(_ranked(counts, "va", "ra"), ["pos_a", "pos_b", "va"]).join(
         _ranked(counts, "vb", "rb"), ["pos_a", "pos_b", "vb"]
     )

@@ -193,3 +193,12 @@ def test_rank_correlation_counts_value_pairs_once(spark, tmp_path):
     stored = correlation.spearman(df, ["a", "b"], store)
     assert "Generate explode" not in stored._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, correlation.spearman(df, ["a", "b"]).collect()))
+
+
+def test_equal_value_pairs_are_counted_before_they_leave_a_task():
+    a, b = np.tile([1.0, 2.0, np.nan, -0.0], 1000), np.tile([5.0, 5.0, 5.0, np.nan], 1000)
+    c = np.arange(4000.0)
+    pairs = {(i, j): sorted(zip(va, vb, n)) for i, j, va, vb, n in correlation.value_pairs([a, b, c])}
+    assert pairs[1, 2] == [(1.0, 5.0, 1000), (2.0, 5.0, 1000)]
+    assert pairs[1, 3] == sorted((x, y, 1) for x, y in zip(a, c) if x == x)
+    assert len(pairs[2, 3]) == 3000
