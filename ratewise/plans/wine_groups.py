@@ -11,6 +11,9 @@ from ratewise import session
 from ratewise.functions.columns import present
 from ratewise.plans.wine import MEASURES, samples, wine_table
 
+#: Most rows that a task should hold in memory while groups are searched.
+ROWS_A_TASK = 250_000
+
 
 def standardized(rows: DataFrame, columns: list[str]) -> list:
     """Each column minus its mean over its sample standard deviation; 0 where it is constant."""
@@ -19,6 +22,15 @@ def standardized(rows: DataFrame, columns: list[str]) -> list:
             for c in columns]
 
 
+def spread(rows: DataFrame, key: str, most: int = ROWS_A_TASK) -> DataFrame:
+    """Stored ``rows``, dealt out anew by ``key`` if their parts hold more than ``most`` on average.
+
+    Files are packed tightly, so a task's share of them can unfold to many times its size.
+    """
+    parts = -(-rows.count() // most)
+    return rows.repartition(parts, key) if parts > rows.rdd.getNumPartitions() else rows
+
+
 def wine_type_groups(spark: SparkSession, table_dir: str, seed: int = 1) -> DataFrame:
     """Every completely measured sample in one of two groups; group 1 has the higher fixed acidity.
 
@@ -33,9 +45,10 @@ def wine_type_groups(spark: SparkSession, table_dir: str, seed: int = 1) -> Data
     if rows.isEmpty():
         return rows.select("x", F.lit(1).alias("wine_group"))
     points = writer(rows.select("x", "fixed_acidity", F.array(*standardized(rows, MEASURES)).alias("point")), "points")
-    points = points.select("x", "fixed_acidity", array_to_vector("point").alias("features"))
+    features = array_to_vector("point").alias("features")
     # Run until the means stand still, so that every wine is nearest to its own group's mean.
-    model = KMeans(k=2, seed=seed, maxIter=500, tol=1e-9).fit(points)
+    model = KMeans(k=2, seed=seed, maxIter=500, tol=1e-9).fit(spread(points.select("x", "point"), "x").select(features))
+    points = points.select("x", "fixed_acidity", features)
     grouped = writer(model.transform(points).select("x", "fixed_acidity", "prediction"), "grouped")
     sourest = grouped.groupBy("prediction").agg(F.avg("fixed_acidity").alias("a")).orderBy(
         F.col("a").desc(), "prediction").first()["prediction"]

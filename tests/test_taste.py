@@ -79,3 +79,11 @@ def test_wines_lie_nearest_to_their_own_group(spark, tables):
 def test_genres_are_trimmed_and_distinct(spark):
     row = spark.createDataFrame([("Drama| Comedy\r||Drama",)], "g string")
     assert row.select(taste.genre_list(F.col("g"))).first()[0] == ["Drama", "Comedy"]
+
+
+def test_many_rows_in_one_small_file_are_dealt_out(spark, tmp_path):
+    spark.range(10_000).withColumn("same", F.lit(1.0)).coalesce(1).write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    held = wine_groups.spread(rows, "id", 1000).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
+    assert held[0] == 10_000 and held[1] < 1500
+    assert wine_groups.spread(rows, "id") is rows
