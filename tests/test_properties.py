@@ -202,3 +202,12 @@ def test_equal_value_pairs_are_counted_before_they_leave_a_task():
     assert pairs[1, 2] == [(1.0, 5.0, 1000), (2.0, 5.0, 1000)]
     assert pairs[1, 3] == sorted((x, y, 1) for x, y in zip(a, c) if x == x)
     assert len(pairs[2, 3]) == 3000
+
+
+def test_more_ratings_make_more_parts_of_whole_users(spark, monkeypatch):
+    monkeypatch.setattr(rp, "RATINGS_A_TASK", 500)
+    n = F.col("id")
+    rows = spark.range(50_000).select((n % 5000).alias("user_id"), n.alias("movie_id"), F.lit(3.0).alias("rating"), n.alias("epoch_s"))
+    parts = rp.valid_by_user(rows).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.count_distinct("user_id").alias("users"))
+    largest, total, users = parts.agg(F.max("n"), F.sum("n"), F.sum("users")).first()
+    assert total == 50_000 and users == 5000 and largest < 1200
