@@ -87,3 +87,11 @@ def test_many_rows_in_one_small_file_are_dealt_out(spark, tmp_path):
     held = wine_groups.spread(rows, "id", 1000).groupBy(F.spark_partition_id()).count().agg(F.sum("count"), F.max("count")).first()
     assert held[0] == 10_000 and held[1] < 1500
     assert wine_groups.spread(rows, "id") is rows
+
+
+def test_highest_places_keep_the_order_of_equal_scores():
+    row = np.random.default_rng(1).integers(0, 40, 3000).astype(float)
+    row[::3] = -np.inf
+    for k in (1, 10, 2500, 5000):
+        whole = np.argsort(-row, kind="stable")[:k]
+        assert taste.highest(row, k).tolist() == whole[row[whole] > -np.inf].tolist()
